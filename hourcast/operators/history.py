@@ -130,3 +130,26 @@ def unscored_multi(features: DataFrame, history: DataFrame, versions: dict[str,
         F.countDistinct("target").alias("_n")).filter(F.col("_n") == len(versions)).select(*keys, F.col("forecast_time").alias("_ft"))
     probe = features.withColumn("_ft", F.timestamp_add("HOUR", F.lit(horizon_hours), F.col(time)))
     return probe.join(done, [*keys, "_ft"], "left_anti").drop("_ft")
+
+
+STORE_PARTITION = "forecast_date"
+
+
+def upsert_store(spark, batch: DataFrame, store_path: str) -> None:
+    """Merge a prediction batch into the history store, partitioned by forecast day.
+
+    Only the days the batch touches are read and rewritten, through a staged copy.
+    """
+    from hourcast.sources.sinks import upsert_partitions
+
+    rows = valid_for_store(conform_history(batch)).withColumn(STORE_PARTITION, F.to_date("forecast_time"))
+
+    def merge(existing, new):
+        store = existing.drop(STORE_PARTITION) if existing is not None else new.limit(0).drop(STORE_PARTITION)
+        return merge_predictions(store, new.drop(STORE_PARTITION)).withColumn(STORE_PARTITION, F.to_date("forecast_time"))
+
+    upsert_partitions(spark, rows, store_path, merge, STORE_PARTITION)
+
+
+def read_store(spark, store_path: str) -> DataFrame:
+    return spark.read.parquet(store_path).select(*HISTORY_COLUMNS)
