@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import full_window
+from hourcast.functions.columns import prefix_mean, prefix_std, with_running
 from hourcast.operators.features import (
     PRICE_LAGS,
     ROLLING_WINDOWS,
@@ -31,7 +31,9 @@ KEYS = ["series_id"]
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_price(spark, data_dir, by_series=True).select("series_id", "date", F.col("ptf").alias("x"))
+    """Clean prices as x, with running totals for rolling statistics (pruned when a job does not use them)."""
+    prices = clean_price(spark, data_dir, by_series=True).select("series_id", "date", F.col("ptf").alias("x"))
+    return with_running(prices, KEYS, "date", ["x"])
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +60,18 @@ def fitting_rows(prices: DataFrame, ratios=(0.70, 0.15, 0.15)) -> DataFrame:
 
 
 def clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quantile_bounds(fitting_rows(_prices(spark, data_dir)), KEYS, "x")
+    return quantile_bounds(fitting_rows(_prices(spark, data_dir).select(*KEYS, "date", "x")), KEYS, "x")
 
 
 def approx_clip_bounds(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Sketch-based bounds: rank error at most 1/accuracy of the fitting rows, memory bounded per series."""
-    return quantile_bounds(fitting_rows(_prices(spark, data_dir)), KEYS, "x", approximate=True, accuracy=accuracy)
+    prices = _prices(spark, data_dir).select(*KEYS, "date", "x")
+    return quantile_bounds(fitting_rows(prices), KEYS, "x", approximate=True, accuracy=accuracy)
 
 
 def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     prices = _prices(spark, data_dir)
-    bounds = quantile_bounds(fitting_rows(prices), KEYS, "x")
+    bounds = quantile_bounds(fitting_rows(prices.select(*KEYS, "date", "x")), KEYS, "x")
     w = series_window(KEYS, "date")
     cols = spike_columns("x", w, F.col("q_low"), F.col("q_high"))
     # Bounds are one row per series, joined before the window so both share the series partitioning.
@@ -121,8 +124,8 @@ def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     w = series_window(KEYS, "date")
     cols = {}
     for n in ROLLING_WINDOWS:
-        cols[f"mean_{n}"] = full_window(F.avg, "x", w, n, include_current=True)
-        cols[f"std_{n}"] = full_window(F.stddev_samp, "x", w, n, include_current=True)
+        cols[f"mean_{n}"] = prefix_mean("x", w, n, include_current=True)
+        cols[f"std_{n}"] = prefix_std("x", w, n, include_current=True)
     return _prices(spark, data_dir).select("series_id", "date", *[c.alias(n) for n, c in cols.items()])
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import full_window, nan_to_null
+from hourcast.functions.columns import nan_to_null, prefix_mean, with_running
 from hourcast.operators import profile, quality
 from hourcast.operators.clean import WEATHER_VARIABLES, clean_region
 from hourcast.operators.features import series_window
@@ -106,8 +106,9 @@ def weather_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = []
     for v in WEATHER_VARIABLES:
         cols += [F.lag(v, k).over(w).alias(f"weather_{v}_lag_{k}") for k in (1, 24, 168)]
-        cols += [full_window(F.avg, v, w, n).alias(f"weather_{v}_rolling_mean_{n}") for n in (24, 168)]
-    return clean_weather(spark, data_dir, by_region=True).select("region", "timestamp", *cols)
+        cols += [prefix_mean(v, w, n).alias(f"weather_{v}_rolling_mean_{n}") for n in (24, 168)]
+    weather = with_running(clean_weather(spark, data_dir, by_region=True), ["region"], "timestamp", WEATHER_VARIABLES)
+    return weather.select("region", "timestamp", *cols)
 
 
 # Chunk sizes of the incremental downloads, in days.
