@@ -35,6 +35,7 @@ from hourcast.operators.features import (
 )
 from hourcast.plans.feeds import CLEAN_LOAD_CTE, LOCAL_OFFSETS_SQL, clean_generation, clean_load, clean_price, clean_smf, clean_weather
 from hourcast.plans.price_features import fitting_rows
+from hourcast.session import materialize
 from hourcast.sources.tables import read_table
 
 CALENDAR = ["hour", "day_of_week", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos"]
@@ -131,16 +132,6 @@ def price_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.drop("region")
 
 
-def _fill_exogenous(cols: Sequence[str], w) -> dict[str, Column]:
-    whole = Window.partitionBy("series_id")
-    out = {}
-    for c in cols:
-        carried = F.last(c, ignorenulls=True).over(w.rowsBetween(-EXOGENOUS_FILL_ROWS, 0))
-        # A source the series never reports (e.g. no solar) counts as zero output.
-        out[c] = F.when(F.count(c).over(whole) == 0, F.lit(0.0)).otherwise(carried)
-    return out
-
-
 def price_feature_columns() -> list[str]:
     base = CALENDAR + ["ptf_usd_ratio", "ptf_eur_ratio"] + [f"lag_{k}" for k in PRICE_LAGS]
     base += [f"rolling_{s}_{n}" for n in ROLLING_WINDOWS for s in ("mean", "std", "min", "max")]
@@ -157,13 +148,54 @@ def price_feature_columns() -> list[str]:
     return base
 
 
+EXOGENOUS_COLUMNS = (*WEATHER_COLUMNS, *DRIVER_COLUMNS)
+EXOGENOUS_KEYS = ["series_id", "column"]
+
+
+def _exogenous_name(column: str, feature: str) -> str:
+    if feature == "x":
+        return column
+    if column == "smf_smf" and feature.split("_")[0] in ("diff", "ratio", "above"):
+        return f"smf_{feature}"
+    return f"{column}_{feature}"
+
+
+def exogenous_features(inputs: DataFrame) -> DataFrame:
+    """Features of every weather and driver column, computed long and pivoted back to one row per hour.
+
+    Each column becomes its own (series, column) window partition, so the
+    plan stays the same size however many exogenous columns there are.  A
+    value is carried forward over at most `EXOGENOUS_FILL_ROWS` missing rows;
+    a column the series never reports (e.g. no solar) counts as zero.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("raw")) for c in EXOGENOUS_COLUMNS])
+    long = inputs.select("series_id", "date", F.inline(entries)).repartition("series_id")
+    w = series_window(EXOGENOUS_KEYS, "date")
+    carried = F.last("raw", ignorenulls=True).over(w.rowsBetween(-EXOGENOUS_FILL_ROWS, 0))
+    never = F.count("raw").over(Window.partitionBy(*EXOGENOUS_KEYS)) == 0
+    filled = long.withColumn("x", F.when(never, F.lit(0.0)).otherwise(carried)).drop("raw")
+    f: dict[str, Column] = {}
+    f.update(lag_columns("x", w, (1, 24, 168)))
+    f.update(rolling_columns("x", w, ROLLING_WINDOWS, "", ("mean", "std")))
+    f.update(diff_columns("x", w, (1, 24, 168)))
+    f.update(ratio_columns("x", w, ROLLING_WINDOWS))
+    for n in ROLLING_WINDOWS:
+        f[f"above_mean_{n}"] = flag(F.lag("x", 1).over(w) > prefix_mean("x", w, n))
+    f.update(jump_columns("x", w, ROLLING_WINDOWS, 2.5))
+    feats = with_running(filled, EXOGENOUS_KEYS, "date", ["x"]).select(
+        "series_id", "column", "date", "x", *[c.alias(n) for n, c in f.items()])
+    wanted = set(price_feature_columns())
+    pivots = [F.max(F.when(F.col("column") == c, F.col(name))).alias(_exogenous_name(c, name))
+              for c in EXOGENOUS_COLUMNS for name in ["x", *f] if _exogenous_name(c, name) in wanted]
+    return feats.groupBy("series_id", "date").agg(*pivots)
+
+
 def price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool = True, horizon: int = 24) -> DataFrame:
-    """All price features over one window specification per series."""
+    """All price features: the price's own over one window per series, joined to the exogenous ones."""
     w = series_window(["series_id"], "date")
-    staged = inputs.join(bounds, "series_id", "left").repartition("series_id")
-    staged = staged.withColumns(_fill_exogenous([*WEATHER_COLUMNS, *DRIVER_COLUMNS], w))
-    staged = staged.withColumn("ptf_clipped", clip(F.col("ptf"), F.col("q_low"), F.col("q_high")))
-    staged = with_running(staged, ["series_id"], "date", ["ptf", "ptf_clipped", *WEATHER_COLUMNS, *DRIVER_COLUMNS])
+    own = inputs.select("series_id", "date", "ptf", "priceusd", "priceeur").join(bounds, "series_id", "left")
+    own = own.repartition("series_id").withColumn("ptf_clipped", clip(F.col("ptf"), F.col("q_low"), F.col("q_high")))
+    own = with_running(own, ["series_id"], "date", ["ptf", "ptf_clipped"])
     f: dict[str, Column] = {}
     f.update(calendar_columns())
     f["ptf_usd_ratio"] = F.when(F.col("priceusd") != 0, F.try_divide(F.col("ptf"), F.col("priceusd")))
@@ -177,46 +209,48 @@ def price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool = Tru
         f[f"rolling_std_{n}_clipped"] = prefix_std("ptf_clipped", w, n)
     f.update(spike_columns("ptf", w, F.col("q_low"), F.col("q_high")))
     f.update(regime_columns("ptf", w))
-    for c in WEATHER_COLUMNS:
-        f[c] = F.col(c)
-        f.update(lag_columns(c, w, (1, 24, 168), f"{c}_"))
-        f.update(rolling_columns(c, w, ROLLING_WINDOWS, f"{c}_", ("mean",)))
-    for c in DRIVER_COLUMNS:
-        f[c] = F.col(c)
-        f.update(lag_columns(c, w, (1, 24, 168), f"{c}_"))
-        f.update(rolling_columns(c, w, ROLLING_WINDOWS, f"{c}_", ("mean", "std")))
-    f.update(diff_columns("smf_smf", w, (1, 24, 168), "smf_"))
-    f.update(ratio_columns("smf_smf", w, ROLLING_WINDOWS, "smf_", "ratio"))
-    for n in ROLLING_WINDOWS:
-        f[f"smf_above_mean_{n}"] = flag(F.lag("smf_smf", 1).over(w) > prefix_mean("smf_smf", w, n))
-    for c in JUMP_COLUMNS:
-        f.update(jump_columns(c, w, ROLLING_WINDOWS, 2.5, f"{c}_", "jump"))
-    names = price_feature_columns()
-    cols = ["series_id", "date", "ptf", *[f[n].alias(n) for n in names]]
+    cols = ["series_id", "date", "ptf", *[c.alias(n) for n, c in f.items()]]
     if with_target:
         cols.append(F.lead("ptf", horizon).over(w).alias("target"))
-    return staged.select(*cols)
+    own_features = own.select(*cols)
+    names = price_feature_columns()
+    tail = ["target"] if with_target else []
+    return own_features.join(exogenous_features(inputs), ["series_id", "date"], "left").select(
+        "series_id", "date", "ptf", *names, *tail)
+
 
+_PRICE_ROWS: dict = {}
 
-def price_matrix(spark: SparkSession, data_dir: str, mode: str = "train", bounds: DataFrame | None = None) -> DataFrame:
-    """Price feature matrix in mode `train` (features and target), `inference_backfill` or `inference_latest`.
 
-    Clip bounds default to each series' train and validation rows, so test rows
-    never shape the features they are scored on.
+def price_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price row with complete features, and its 24-row-ahead target (NULL near the end).
+
+    The wide feature plan is computed once per session and data folder and
+    its lineage cut, so training, backfill and latest scoring share one pass.
+    Clip bounds come from each series' train and validation rows, so test
+    rows never shape the features they are scored on.
     """
-    inputs = price_inputs(spark, data_dir)
-    if bounds is None:
+    key = (id(spark.sparkContext), data_dir)
+    if key not in _PRICE_ROWS:
+        inputs = price_inputs(spark, data_dir)
         prices = clean_price(spark, data_dir).select("series_id", "date", F.col("ptf").alias("x"))
         bounds = quantile_bounds(fitting_rows(prices), ["series_id"], "x")
-    feats = price_features(inputs, bounds, with_target=(mode == "train"))
-    names = price_feature_columns()
-    done = complete_rows(feats, [*names, *(["target"] if mode == "train" else [])])
+        feats = price_features(inputs, bounds, with_target=True)
+        _PRICE_ROWS[key] = materialize(complete_rows(feats, price_feature_columns()))
+    return _PRICE_ROWS[key]
+
+
+def price_matrix(spark: SparkSession, data_dir: str, mode: str = "train") -> DataFrame:
+    """Price feature matrix in mode `train` (features and target), `inference_backfill` or `inference_latest`."""
+    rows = price_feature_rows(spark, data_dir)
+    if mode == "train":
+        return rows.filter(F.col("target").isNotNull())
+    if mode == "inference_backfill":
+        return rows.drop("target")
     if mode == "inference_latest":
         w = Window.partitionBy("series_id").orderBy(F.desc("date"))
-        done = done.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-    elif mode not in ("train", "inference_backfill"):
-        raise ValueError(f"unknown mode: {mode}")
-    return done
+        return rows.drop("target").withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    raise ValueError(f"unknown mode: {mode}")
 
 
 def price_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

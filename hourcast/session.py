@@ -41,3 +41,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         return fallback
     spark.sparkContext.setCheckpointDir(current)
     return current
+
+
+def materialize(df):
+    """Compute a DataFrame once and cut its lineage.
+
+    Checkpointed to the cluster's shared `spark.checkpoint.dir` when one is
+    configured, so later stages (and a lost executor) read the stored copy
+    instead of replanning and recomputing a wide plan; otherwise persisted.
+    """
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        spark.sparkContext.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist()
