@@ -117,9 +117,13 @@ WEATHER_COLUMNS = tuple(f"weather_{v}" for v in WEATHER_VARIABLES)
 EXOGENOUS_FILL_ROWS = 24
 
 
-def price_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean prices with the series' weather, consumption, generation and smf at the same local hour."""
-    prices = clean_price(spark, data_dir)
+def price_inputs(spark: SparkSession, data_dir: str, prices: DataFrame | None = None) -> DataFrame:
+    """Clean prices with the series' weather, consumption, generation and smf at the same local hour.
+
+    `prices` replaces the stored feed's clean prices (e.g. a streamed clean table); the exogenous
+    feeds are then joined only where the given series need them.
+    """
+    prices = clean_price(spark, data_dir) if prices is None else prices
     series = read_table(spark, data_dir, "market_series").select("series_id", clean_region("weather_region").alias("region"))
     weather = clean_weather(spark, data_dir).select("region", F.col("timestamp").alias("date"),
                                                     *[F.col(v).alias(f"weather_{v}") for v in WEATHER_VARIABLES])

@@ -40,14 +40,17 @@ SETTLEMENT_COLUMNS = ["series_id", "forecast_time", "decision_signal", "risk_lab
                       "strategy_abs_imbalance_mwh", "delta_abs_imbalance_mwh"]
 
 
-def horizon(spark: SparkSession, data_dir: str, mode: str = "latest_day", start=None, end=None) -> DataFrame:
-    newest = sg.newest_forecasts(read_table(spark, data_dir, "prediction_history"), KEYS)
+def horizon(spark: SparkSession, data_dir: str, mode: str = "latest_day", start=None, end=None,
+            history: DataFrame | None = None) -> DataFrame:
+    stored = read_table(spark, data_dir, "prediction_history") if history is None else history
+    newest = sg.newest_forecasts(stored, KEYS)
     # One shuffle by series: the horizon filter and every signal window share it.
     return sg.select_horizon(newest.repartition(*KEYS), KEYS, mode, start, end)
 
 
-def signals(spark: SparkSession, data_dir: str, mode: str = "latest_day", start=None, end=None) -> DataFrame:
-    return sg.decision_signals(horizon(spark, data_dir, mode, start, end), KEYS).select(*SIGNAL_COLUMNS)
+def signals(spark: SparkSession, data_dir: str, mode: str = "latest_day", start=None, end=None,
+            history: DataFrame | None = None) -> DataFrame:
+    return sg.decision_signals(horizon(spark, data_dir, mode, start, end, history), KEYS).select(*SIGNAL_COLUMNS)
 
 
 def decision_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +77,8 @@ def top_signal_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.top_hours(signals(spark, data_dir), KEYS)
 
 
-def settlement(spark: SparkSession, data_dir: str, min_bid: float = 0.0) -> DataFrame:
-    sig = signals(spark, data_dir)
+def settlement(spark: SparkSession, data_dir: str, min_bid: float = 0.0, history: DataFrame | None = None) -> DataFrame:
+    sig = signals(spark, data_dir, history=history)
     base = read_table(spark, data_dir, "market_series").select("series_id", F.col("base_mwh").alias("_base"))
     priced = st.attach_prices(sig.join(base, KEYS), market_table(spark, data_dir), clean_smf(spark, data_dir), KEYS)
     gen = st.attach_generation(priced, clean_generation(spark, data_dir), KEYS, F.col("_base"))
