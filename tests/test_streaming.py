@@ -52,3 +52,22 @@ def test_replayed_batch_changes_nothing(spark, small_dir):
     clean_feed.merge_into_clean(spark, candidates, store)
     clean_feed.merge_into_clean(spark, candidates, store)
     assert_matches(clean_feed.read_clean(spark, store), duck(small_dir), CLEAN_PRICE_FEED_SQL, key=["series_id", "date"])
+
+
+def test_forecast_stream_scores_every_series_and_writes_its_outputs(spark, small_dir):
+    from hourcast.operators.boosting import TreeParams
+    from hourcast.plans import models as jobs
+    from hourcast.streaming import forecast
+
+    work = tempfile.mkdtemp(prefix="forecast-", dir="/tmp")
+    _, models, version = jobs.price_models(spark, small_dir, TreeParams(n_trees=5))
+    folder = small_dir.rstrip("/")
+    q = forecast.start_forecast_stream(spark, small_dir, folder, work, glob="price_feed.parquet", models=models,
+                                       version=version)
+    q.awaitTermination()
+    store = spark.read.parquet(f"{work}/predictions")
+    latest = store.filter((F.col("prediction_type") == "latest") & (F.col("model_version") == version))
+    assert latest.select("series_id").distinct().count() == models.count()
+    assert latest.groupBy("series_id", "forecast_time").count().filter(F.col("count") > 1).count() == 0
+    for part in ("signals", "settlement", "evaluation", "clean"):
+        assert spark.read.parquet(f"{work}/{part}").count() > 0
