@@ -236,8 +236,10 @@ def price_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = (id(spark.sparkContext), data_dir)
     if key not in _PRICE_ROWS:
-        inputs = price_inputs(spark, data_dir)
-        prices = clean_price(spark, data_dir).select("series_id", "date", F.col("ptf").alias("x"))
+        # The joined inputs are read three times (own features, clip bounds, exogenous
+        # features): store them once instead of re-cleaning every feed for each.
+        inputs = materialize(price_inputs(spark, data_dir))
+        prices = inputs.select("series_id", "date", F.col("ptf").alias("x"))
         bounds = quantile_bounds(fitting_rows(prices), ["series_id"], "x")
         feats = price_features(inputs, bounds, with_target=True)
         _PRICE_ROWS[key] = materialize(complete_rows(feats, price_feature_columns()))
