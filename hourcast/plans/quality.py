@@ -101,6 +101,14 @@ def price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spread_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Distribution of the hourly spread (system marginal minus day-ahead price) per series, equal-width bins."""
+    from hourcast.operators.evaluation import histogram
+
+    spread = market_table(spark, data_dir).select("series_id", (F.col("smf") - F.col("ptf")).alias("spread"))
+    return histogram(spread, KEYS, "spread", bins).withColumnRenamed("mean_error", "mean_spread")
+
+
 def weather_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     w = series_window(["region"], "timestamp")
     cols = []
@@ -268,6 +276,21 @@ SELECT p.series_id, count(*) AS n, avg(s.smf - p.ptf) AS mean_spread, median(s.s
 FROM clean_price p JOIN clean_smf s ON p.series_id = s.series_id AND p.date = s.date GROUP BY 1"""
 
 
+SPREAD_HISTOGRAM_SQL = CLEAN_PRICE_CTE + "," + CLEAN_SMF_CTE + """,
+spread AS (SELECT p.series_id, s.smf - p.ptf AS spread
+           FROM clean_price p JOIN clean_smf s ON p.series_id = s.series_id AND p.date = s.date),
+b AS (
+  SELECT x.series_id, x.spread, r.lo, r.hi, r.mean_spread,
+         CASE WHEN r.hi = r.lo THEN 1 ELSE least(CAST(floor((x.spread - r.lo) / ((r.hi - r.lo) / 50)) AS BIGINT) + 1, 50) END AS bin
+  FROM spread x JOIN (SELECT series_id, min(spread) AS lo, max(spread) AS hi, avg(spread) AS mean_spread
+                      FROM spread GROUP BY 1) r ON x.series_id = r.series_id
+)
+SELECT series_id, CAST(bin AS INT) AS bin, lo + (bin - 1) * ((hi - lo) / 50) AS bin_lo,
+       CASE WHEN bin = 50 THEN hi ELSE lo + bin * ((hi - lo) / 50) END AS bin_hi,
+       count(*) AS count, mean_spread
+FROM b GROUP BY series_id, bin, lo, hi, mean_spread"""
+
+
 def _wfull(v: str, n: int) -> str:
     w = f"OVER (PARTITION BY region ORDER BY timestamp ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"
     return f"CASE WHEN count({v}) {w} = {n} THEN avg({v}) {w} END"

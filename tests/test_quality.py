@@ -18,6 +18,7 @@ CASES = [
     (q.seasonal_profile, q.SEASONAL_PROFILE_SQL, ["series_id", "dimension", "bucket"]),
     (q.monthly_average, q.MONTHLY_AVERAGE_SQL, ["series_id", "month_end"]),
     (q.price_spread, q.PRICE_SPREAD_SQL, S),
+    (q.spread_histogram, q.SPREAD_HISTOGRAM_SQL, ["series_id", "bin"]),
     (q.weather_lag_features, q.WEATHER_LAG_FEATURES_SQL, ["region", "timestamp"]),
     (q.plan_load_windows, q.PLAN_LOAD_WINDOWS_SQL, ["feed", "series_id", "region", "chunk_start"]),
 ]
