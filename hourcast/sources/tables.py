@@ -53,3 +53,27 @@ def read_any(spark: SparkSession, path: str, schema=None) -> DataFrame:
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
         return reader.csv(path)
     raise ValueError(f"unsupported table format: {path}")
+
+
+def read_actuals(spark: SparkSession, path: str, keys=("series_id",), time: str = "date", value: str = "ptf",
+                 arrival: str | None = "row_id") -> DataFrame:
+    """Actual prices from one Parquet file or every `*.parquet` file under a folder (at any depth).
+
+    Rows with a missing time or a missing or NaN value are dropped; per key and
+    time the row with the greatest `arrival` wins (the value breaks ties, or
+    decides alone when there is no arrival column).  No usable row is an error.
+    """
+    from pyspark.sql import functions as F
+
+    from hourcast.operators.clean import keep_best
+
+    reader = spark.read
+    if not path.rstrip("/").lower().endswith(".parquet"):
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    raw = reader.parquet(path)
+    valid = raw.filter(F.col(time).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value))
+    rank = ([arrival] if arrival and arrival in raw.columns else []) + [value]
+    best = keep_best(valid, [*keys, time], rank, [value])
+    if best.isEmpty():
+        raise ValueError(f"no usable actual prices under {path}")
+    return best
