@@ -97,6 +97,18 @@ def stored_predictions(history: DataFrame) -> DataFrame:
     return newest_per_key(usable)
 
 
+def filter_predictions(history: DataFrame, model_version: str | None = None, prediction_type: str | None = None,
+                       drop_duplicates: bool = True) -> DataFrame:
+    """Rows with a forecast time, prediction and creation time, optionally of one version and type;
+    with `drop_duplicates`, the newest row per store key."""
+    rows = history.filter(F.col("forecast_time").isNotNull() & F.col("y_pred").isNotNull() & F.col("created_at").isNotNull())
+    if model_version is not None:
+        rows = rows.filter(F.col("model_version") == model_version)
+    if prediction_type is not None:
+        rows = rows.filter(F.col("prediction_type") == prediction_type)
+    return newest_per_key(rows) if drop_duplicates else rows
+
+
 def latest_per_hour(history: DataFrame, keys: Sequence[str] = ("series_id",), time: str = "forecast_time") -> DataFrame:
     """Newest prediction per forecast hour across versions and run types (ties: version, type, run, value)."""
     rows = history.filter(F.col(time).isNotNull())
