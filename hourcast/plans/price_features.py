@@ -172,22 +172,28 @@ def lag_correlation(spark: SparkSession, data_dir: str, lags=(1, 24, 168)) -> Da
 def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 200) -> DataFrame:
     """ACF for lags 0..max_lag with one overall mean per series.
 
-    Each row carries its trailing max_lag + 1 centred values; products are
-    summed per (series, lag) with a partial aggregate, so only one row per
-    series and lag per task is shuffled.
+    The lagged sums of products for every lag come from one FFT of the
+    series' centred prices, O(n log n) instead of O(n * max_lag).  Each
+    group is one series' clean hourly history, bounded by the stored span.
+    A lag appears when the series has more rows than the lag.
     """
-    w = series_window(KEYS, "date")
-    centred = _prices(spark, data_dir).withColumn("c", F.col("x") - F.avg("x").over(Window.partitionBy(*KEYS)))
-    trailing = centred.select(
-        "series_id", "c", F.reverse(F.collect_list("c").over(w.rowsBetween(-max_lag, 0))).alias("_prev")
-    )
-    products = trailing.select("series_id", "c", F.posexplode("_prev").alias("lag", "c_prev"))
-    sums = products.groupBy("series_id", "lag").agg(F.sum(F.col("c") * F.col("c_prev")).alias("_num"))
-    denom = centred.groupBy("series_id").agg(F.sum(F.col("c") * F.col("c")).alias("_den"))
-    return sums.join(denom, KEYS).select(
-        "series_id", F.col("lag").cast("int").alias("lag"),
-        F.when(F.col("_den") != 0, F.try_divide(F.col("_num"), F.col("_den"))).alias("acf"),
-    )
+    import numpy as np
+    import pandas as pd
+
+    def acf(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = pdf.sort_values("date")["x"].to_numpy(dtype=float)
+        c = x - x.mean()
+        n, size = len(c), 1 << (2 * len(c) - 1).bit_length()
+        spectrum = np.fft.rfft(c, size)
+        sums = np.fft.irfft(spectrum * np.conj(spectrum), size)[: min(max_lag, n - 1) + 1]
+        den = float(np.dot(c, c))
+        values = sums / den if den != 0 else np.full(len(sums), np.nan)
+        return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "lag": np.arange(len(sums), dtype="int32"),
+                             "acf": values})
+
+    out = _prices(spark, data_dir).select(*KEYS, "date", "x").groupBy(*KEYS).applyInPandas(
+        acf, "series_id bigint, lag int, acf double")
+    return out.withColumn("acf", F.when(~F.isnan("acf"), F.col("acf")))
 
 
 # ---------------------------------------------------------------- reference SQL
