@@ -166,7 +166,7 @@ def weather_wide(spark: SparkSession, data_dir: str, zone_code: str | None = Non
     return pivot_wide(weather, [], "timestamp", "region", list(WEATHER_VARIABLES), regions)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 LOCAL_OFFSETS_SQL = """
 offsets AS (

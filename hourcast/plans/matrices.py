@@ -263,7 +263,7 @@ def price_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_matrix(spark, data_dir, "train")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 def _driver_full(fn: str, n: int) -> str:
     w = f"OVER (PARTITION BY series_id ORDER BY date ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING)"

@@ -219,7 +219,7 @@ def forecast_overview(spark: SparkSession, data_dir: str, versions=(), types=(),
     return joined.unionByName(orphans)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 LATEST_PER_HOUR_SQL = """
 SELECT series_id, forecast_time, y_pred, model_version, prediction_type, run_id, created_at FROM (

@@ -196,7 +196,7 @@ def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 200) -> D
     return out.withColumn("acf", F.when(~F.isnan("acf"), F.col("acf")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 SERIES_ROWS_CTE = CLEAN_PRICE_CTE + """,
 numbered AS (

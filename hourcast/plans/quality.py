@@ -162,7 +162,7 @@ def plan_load_windows(spark: SparkSession, data_dir: str, as_of: dt.date = dt.da
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 MISSING_HOURS_SQL = CLEAN_PRICE_CTE + """,
 nx AS (

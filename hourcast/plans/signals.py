@@ -98,7 +98,7 @@ def best_worst_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.best_worst(settlement(spark, data_dir), KEYS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 HORIZON_CTE = """
 newest AS (

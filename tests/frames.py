@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result."""
+"""Comparing a Spark result with the same result computed by DuckDB from SQL."""
 
 import datetime as dt
 

@@ -17,6 +17,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, job, sql, key, which):
+def test_matches_its_sql(spark, request, job, sql, key, which):
     data_dir = request.getfixturevalue(which)
     assert_matches(job(spark, data_dir), duck(data_dir), sql, key)

@@ -5,7 +5,7 @@ from tests.conftest import duck
 from tests.frames import assert_matches
 
 
-def test_load_matrix_matches_reference_sql(spark, sf_dir):
+def test_load_matrix_matches_its_sql(spark, sf_dir):
     assert_matches(mx.load_feature_matrix(spark, sf_dir), duck(sf_dir), mx.LOAD_FEATURE_MATRIX_SQL, ["series_id", "date"])
 
 

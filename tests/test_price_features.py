@@ -25,7 +25,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, job, sql, key):
+def test_matches_its_sql(spark, sf_dir, job, sql, key):
     assert_matches(job(spark, sf_dir), duck(sf_dir), sql, key)
 
 
