@@ -246,6 +246,13 @@ def price_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _PRICE_ROWS[key]
 
 
+def forget_price_rows(data_dir: str | None = None) -> None:
+    """Drop the computed price rows (all, or one data folder's) so the next call recomputes them,
+    e.g. after the stored feeds changed in a long-running process."""
+    for key in [k for k in _PRICE_ROWS if data_dir is None or k[1] == data_dir]:
+        _PRICE_ROWS.pop(key).unpersist()
+
+
 def price_matrix(spark: SparkSession, data_dir: str, mode: str = "train") -> DataFrame:
     """Price feature matrix in mode `train` (features and target), `inference_backfill` or `inference_latest`."""
     rows = price_feature_rows(spark, data_dir)
