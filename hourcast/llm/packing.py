@@ -11,10 +11,13 @@ the last few sequences.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
+from array import array
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,11 +29,14 @@ from hourcast.sources.tables import read_table
 _ODD_SPACE = re.compile(r"[^\S \n]")
 _CACHED_WORDS = 400_000
 
+#: How the public byte-level vocabulary splits text before merging.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class _WordIds(dict):
-    """Ids of a word with the text `before` it, as little-endian bytes; forgets all when full."""
+    """Ids of words with the text `before` them, as little-endian bytes; forgets all when full."""
 
     def __init__(self, encode, before: str):
         super().__init__()
@@ -44,7 +50,7 @@ class _WordIds(dict):
 
 
 class ByteBpe:
-    """Byte-level BPE ids of a vocabulary file, as little-endian unsigned 32-bit integers.
+    """Byte-level BPE ids of a rank file, as little-endian unsigned 32-bit integers.
 
     Text is split before it is merged, and a single blank or line end between
     two words is always such a split, so words are encoded once and looked up
@@ -52,41 +58,26 @@ class ByteBpe:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        self._batch = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        self._inner, self._first = _WordIds(self._one, " "), _WordIds(self._one, "")
-
-    def _one(self, text: str) -> bytes:
-        return pa.array(self._batch([text])[0].ids, pa.uint32()).buffers()[1].to_pybytes() if text else b""
-
-    def _learn(self, words: set, known: _WordIds) -> None:
-        """Encode a batch's new words in one call."""
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > _CACHED_WORDS:
-            known.clear()
-            new = list(words)
-        for word, coded in zip(new, self._batch([known.before + w for w in new])):
-            known[word] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        plain = [
-            not ("  " in t or "\n\n" in t or " \n" in t or "\n " in t or t[:1] in " \n" or t[-1:] in " \n"
-                 or _ODD_SPACE.search(t))
-            for t in texts
-        ]
-        lines = [[line.split(" ") for line in t.split("\n")] if ok else [] for t, ok in zip(texts, plain)]
-        self._learn({w for text in lines for line in text for w in line[1:]}, self._inner)
-        self._learn({line[0] for text in lines for line in text}, self._first)
-        end, out = self._first["\n"], []
-        for text, ok, split in zip(texts, plain, lines):
-            if ok:
-                out.append(end.join([self._first[x[0]] + b"".join(map(self._inner.__getitem__, x[1:])) for x in split]))
-            else:
-                out.append(self._one(text))
-        return out
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        coder = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._whole = lambda text: np.array(coder.encode_ordinary(text), "<u4").tobytes()
+        word = coder._core_bpe.encode_ordinary if hasattr(coder, "_core_bpe") else coder.encode_ordinary
+        self._inner = _WordIds(lambda text: array("I", word(text)).tobytes(), " ")
+        self._first = _WordIds(lambda text: array("I", word(text)).tobytes(), "")
+
+    def encode(self, text: str) -> bytes:
+        if ("  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[:1] in " \n" or text[-1:] in " \n"
+                or _ODD_SPACE.search(text)):
+            return self._whole(text)
+        inner, first = self._inner.__getitem__, self._first
+        lines = []
+        for line in text.split("\n"):
+            head, *rest = line.split(" ")
+            lines.append(first[head] + b"".join(map(inner, rest)))
+        return first["\n"].join(lines)
 
 
 def cut_lengths(total: int, capacity: int, min_piece: int) -> list[int]:
@@ -101,19 +92,19 @@ def cut_lengths(total: int, capacity: int, min_piece: int) -> list[int]:
     return out + [rest] * (rest > 0)
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1,
+def cut_documents(docs: DataFrame, rank_file: str, capacity: int = 2048, end_id: int = 1,
                   min_piece: int = 64) -> DataFrame:
     """Pieces of each document's ids, with the CRC-32 of their little-endian 32-bit form."""
 
     def cut(batches):
-        coder = ByteBpe(tokenizer_file)
+        coder = ByteBpe(rank_file)
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), coder.encode([t or "" for t in part.column(1).to_pylist()])):
-                    ids += end
+                for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    ids = coder.encode(text or "") + end
                     total, start = len(ids) // 4, 0
                     for n in cut_lengths(total, capacity, min_piece):
                         rows.append((doc, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]), total))
@@ -159,17 +150,17 @@ def fill_bins(pieces: DataFrame, capacity: int = 2048, buckets: int = 256) -> Da
     return ranked.select(*pieces.columns, "sequence_id", "offset")
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1, min_piece: int = 64) -> DataFrame:
+def pack(docs: DataFrame, rank_file: str, capacity: int = 2048, end_id: int = 1, min_piece: int = 64) -> DataFrame:
     """Pack documents (doc_id, text; more columns are ignored) into sequences of at most `capacity` tokens.
 
     `capacity` and `min_piece` are powers of two.  One row per piece.  A null or
     empty text is the end id alone.  Rows that repeat an id are packed each on
     their own; a null id stays null.  No documents give no rows.
     """
-    return fill_bins(materialize(cut_documents(docs, tokenizer_file, capacity, end_id, min_piece)), capacity)
+    return fill_bins(materialize(cut_documents(docs, rank_file, capacity, end_id, min_piece)), capacity)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens of the public byte-level vocabulary."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack(read_table(spark, data_dir, "documents"), vocabulary)
