@@ -18,7 +18,7 @@ STORED = 10
 _CELLS = "array<struct<n:int,k:bigint,c:bigint>>"
 
 
-def paragraph_digests(text: Column, longest: int = 160) -> Column:
+def paragraph_digests(text: Column, longest: int = 240) -> Column:
     """Distinct digests of the text's paragraphs; one over `longest` characters counts in parts.
 
     Null and empty texts have none.
@@ -27,12 +27,19 @@ def paragraph_digests(text: Column, longest: int = 160) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
+def _bind(value: str, name: str, body: str) -> str:
+    """SQL of `body` with `name` standing for `value`, which is computed once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
 def _place(digests: str, width: str) -> str:
     """Cells of `digests`, an array of (n, k), in three rows of `width` cells."""
-    return (
-        f"transform(sequence(0, 3 * ({width}) - 1), i -> aggregate({digests}, named_struct('n', 0, 'k', 0L, 'c', 0L), (s, x) ->"
-        f" if(pmod(shiftright(x.k, 20 * (i div ({width}))), ({width})) = i % ({width}),"
-        f" named_struct('n', s.n + x.n, 'k', s.k ^ x.k, 'c', s.c ^ cast(hash(x.k) as bigint)), s)))")
+    entries = (f"transform({digests}, x -> named_struct('n', x.n, 'k', x.k, 'c', cast(hash(x.k) as bigint), 'r0', pmod(x.k, w),"
+               f" 'r1', pmod(shiftright(x.k, 20), w), 'r2', pmod(shiftright(x.k, 40), w)))")
+    rows = ", ".join(
+        f"transform(sequence(0L, w - 1), i -> aggregate(filter(e, x -> x.r{r} = i), named_struct('n', 0, 'k', 0L, 'c', 0L),"
+        f" (s, x) -> named_struct('n', s.n + x.n, 'k', s.k ^ x.k, 'c', s.c ^ x.c)))" for r in range(3))
+    return _bind(f"cast({width} as bigint)", "w", _bind(entries, "e", f"concat({rows})"))
 
 
 def table(digests: str, width: str) -> str:
@@ -50,35 +57,36 @@ def peel(cells: str, width: str, rounds: int = 24) -> str:
     pure = ("array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1 and x.c = cast(hash(x.k) as bigint)),"
             " x -> named_struct('n', x.n, 'k', x.k)))")
     removed = subtract("s.cells", _place("p", width))
-    step = (f"element_at(transform(array({pure}), p -> if(size(p) = 0, named_struct('cells', s.cells, 'found', s.found, 'go', false),"
-            f" named_struct('cells', {removed}, 'found', concat(s.found, p), 'go', true))), 1)")
+    step = _bind(pure, "p", f"if(size(p) = 0, named_struct('cells', s.cells, 'found', s.found, 'go', false),"
+                            f" named_struct('cells', {removed}, 'found', concat(s.found, p), 'go', true))")
     start = (f"named_struct('cells', {cells}, 'found', cast(array() as array<struct<n:int,k:bigint>>), 'go', true)")
     return (f"aggregate(sequence(1, {rounds}), {start}, (s, r) -> if(s.go, {step}, s),"
             f" s -> if(exists(s.cells, x -> x.n != 0 or x.k != 0), null, s.found))")
 
 
-def difference(left: str, right: str) -> Column:
+def difference(left: str, right: str, left_table: str | None = None, right_table: str | None = None) -> Column:
     """Digests that only one of two digest arrays (column names) has, as (n, k): n is 1 on the left and -1 on the right.
 
-    The stored size is tried first, then tables of 1.5 and 3 cells per digest of
+    The stored tables are tried first, then tables of 1.5 and 3 cells per digest of
     both texts.  Should even those fail, the arrays are compared themselves.
     """
-    tries = []
-    for width in (str(STORED), f"(size({left}) + size({right})) div 2 + 4", f"size({left}) + size({right}) + 9"):
+    stored = str(STORED)
+    tries = [peel(subtract(left_table or table(left, stored), right_table or table(right, stored)), stored)]
+    for width in (f"(size({left}) + size({right})) div 2 + 4", f"size({left}) + size({right}) + 9"):
         tries.append(peel(subtract(table(left, width), table(right, width)), width))
     plain = (f"concat(transform(array_except({left}, {right}), x -> named_struct('n', 1, 'k', x)),"
              f" transform(array_except({right}, {left}), x -> named_struct('n', -1, 'k', x)))")
     return F.expr(f"coalesce({', '.join(tries)}, {plain})")
 
 
-def fingerprint(digests: str) -> Column:
-    """The stored table as text: for each cell its count, digest XOR and check XOR."""
-    return F.expr(f"array_join(transform({table(digests, str(STORED))}, x -> concat_ws('.', x.n, hex(x.k), hex(x.c))), ' ')")
+def fingerprint(cells: str) -> Column:
+    """A table (column name) as text: for each cell its count, digest XOR and check XOR."""
+    return F.expr(f"array_join(transform({cells}, x -> concat_ws('.', x.n, hex(x.k), hex(x.c))), ' ')")
 
 
-def likeness(left: str, right: str) -> Column:
+def likeness(left: str, right: str, left_table: str | None = None, right_table: str | None = None) -> Column:
     """Shared share of two texts' digests, 0 to 1, from their counts and their difference; 1 for two empty texts."""
-    differing = F.size(difference(left, right))
+    differing = F.size(difference(left, right, left_table, right_table))
     total = F.size(left) + F.size(right)
     return F.when(total == 0, F.lit(1.0)).otherwise((total - differing) / F.greatest(total + differing, F.lit(1)))
 
@@ -94,6 +102,9 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     digests = versions.select(
         *kept, paragraph_digests(F.col("text")).alias("_own"), paragraph_digests(F.col("edited")).alias("_edited"),
         F.coalesce("other_digests", F.array().cast("array<bigint>")).alias("_other"))
-    return digests.select(
-        *kept, fingerprint("_own").alias("fingerprint"), fingerprint("_edited").alias("edited_fingerprint"),
-        likeness("_own", "_edited").alias("near_edited"), likeness("_own", "_other").alias("near_other"))
+    names = ("_own", "_edited", "_other")
+    stored = digests.select("*", *[F.expr(table(name, str(STORED))).alias(f"{name}_table") for name in names])
+    return stored.select(
+        *kept, fingerprint("_own_table").alias("fingerprint"), fingerprint("_edited_table").alias("edited_fingerprint"),
+        likeness("_own", "_edited", "_own_table", "_edited_table").alias("near_edited"),
+        likeness("_own", "_other", "_own_table", "_other_table").alias("near_other"))
