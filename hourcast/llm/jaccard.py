@@ -21,7 +21,7 @@ from hourcast.llm.text import WordHasher, byte_view, document_blocks, mix, shing
 from hourcast.session import materialize
 from hourcast.sources.tables import read_table
 
-BITS = 256
+BITS = 256  # of the narrowest bitmap
 
 
 def _shingle_blocks(column, width: int):
@@ -35,31 +35,83 @@ def _shingle_blocks(column, width: int):
         yield first, last, *shingles(words, owner, last - first, width)
 
 
-def bitmaps(hashes: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    """One row of BITS / 64 integers per set: bit i is set if an odd number of hashes fall on it."""
-    n = len(borders) - 1
-    owner = np.repeat(np.arange(n), np.diff(borders))
-    odd = np.bincount(owner * BITS + (hashes % np.uint64(BITS)).astype(np.int64), minlength=n * BITS) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(n, BITS), axis=1).view(np.uint64)
-
-
-def link_tree(bits: np.ndarray, sizes: np.ndarray, percent: int, exact=None) -> np.ndarray:
-    """For each row, the first row that similar pairs lead to, through others if need be.
+def bitmap_widths(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Bits for sets of these sizes: a power of two at which unlike sets differ in more bits than like ones may."""
+    most = 2 * sizes * (100 - percent) / (100 + percent)
+    return 1 << np.ceil(np.log2(np.maximum(BITS, 2.5 * most))).astype(np.int64)
+
+
+def bitmaps(hashes: np.ndarray, borders: np.ndarray, percent: int) -> list[bytes]:
+    """A bitmap per set: bit i is set if an odd number of hashes leave i when divided by the bitmap's width."""
+    sizes = np.diff(borders)
+    widths, out = bitmap_widths(sizes, percent), [b""] * len(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    for width in np.unique(widths):
+        chosen = np.flatnonzero(widths == width)
+        for part in np.array_split(chosen, -(-len(chosen) * width // (1 << 22))):
+            row = np.full(len(sizes), -1)
+            row[part] = np.arange(len(part))
+            inside = row[owner] >= 0
+            bit = (hashes[inside] % np.uint64(width)).astype(np.int64)
+            odd = np.bincount(row[owner[inside]] * width + bit, minlength=len(part) * width) & 1
+            packed = np.packbits(odd.astype(np.uint8).reshape(len(part), width), axis=1)
+            for i, bits in zip(part, packed):
+                out[i] = bits.tobytes()
+    return out
+
+
+class Bitmaps:
+    """Bitmaps of several widths.  Halves of a bitmap, XORed, are the bitmap of half the width."""
+
+    def __init__(self, rows):
+        rows = list(rows)
+        self.width, self.row = np.array([len(r) for r in rows], np.int64), np.zeros(len(rows), np.int64)
+        self.stored, self.folded = {}, {}
+        for width in np.unique(self.width):
+            chosen = np.flatnonzero(self.width == width)
+            self.row[chosen] = np.arange(len(chosen))
+            self.stored[width] = np.frombuffer(b"".join([rows[i] for i in chosen]), np.uint64).reshape(len(chosen), -1)
+
+    def _at(self, stored: int, width: int) -> np.ndarray:
+        if (stored, width) not in self.folded:
+            full = self.stored[stored]
+            self.folded[stored, width] = np.bitwise_xor.reduce(full.reshape(len(full), stored // width, width // 8), axis=1)
+        return self.folded[stored, width]
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Differing bits of each pair: no more than the sets' differing members."""
+        out = np.zeros(len(left), np.int64)
+        a, b = self.width[left], self.width[right]
+        for x, y in set(zip(a.tolist(), b.tolist())):
+            pairs, width = np.flatnonzero((a == x) & (b == y)), min(x, y)
+            bits = self._at(x, width)[self.row[left[pairs]]] ^ self._at(y, width)[self.row[right[pairs]]]
+            out[pairs] = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        return out
+
+
+def may_link(bits: Bitmaps, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs have near sizes and few enough differing bits to be similar."""
+    near = np.minimum(sizes[left], sizes[right]) * 100 >= np.maximum(sizes[left], sizes[right]) * percent
+    at = np.flatnonzero(near)
+    most = (100 - percent) * (sizes[left[at]] + sizes[right[at]])
+    near[at] = bits.apart(left[at], right[at]) * (100 + percent) <= most
+    return near
+
+
+def link_tree(bits: Bitmaps, sizes: np.ndarray, rows: np.ndarray, percent: int, exact=None) -> np.ndarray:
+    """For each of `rows`, the place of the first row that similar pairs lead to, through others if need be.
 
     Rows are compared only until they hang together.  `exact(i, others)` decides on
     pairs that the bitmaps let pass; without it they count as similar.
     """
-    n = len(bits)
-    root = np.arange(n)
-    for i in range(n - 1):
+    root = np.arange(len(rows))
+    for i in range(len(rows) - 1):
         others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
         if not len(others):
             if (root == root[0]).all():
                 break
             continue
-        total = sizes[others] + sizes[i]
-        apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        others = others[apart * (100 + percent) <= (100 - percent) * total]
+        others = others[may_link(bits, sizes, np.full(len(others), rows[i]), rows[others], percent)]
         if exact is not None and len(others):
             others = others[exact(i, others)]
         if len(others):
@@ -101,25 +153,20 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 lead = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
                 kept = np.arange(len(hashes)) - np.repeat(borders[:-1], sizes) < np.repeat(lead, sizes)
                 part = batch.slice(first, last - first)
-                bits = bitmaps(hashes, borders).view(np.int64)
+                bits = pa.array(bitmaps(hashes, borders, percent), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(digest.view(np.int64)), pa.array(sizes),
-                     *[pa.array(np.ascontiguousarray(bits[:, k])) for k in range(BITS // 64)],
+                    [part.column(0), part.column(1), pa.array(digest.view(np.int64)), pa.array(sizes), bits,
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lead)).astype(np.int32)),
                                               pa.array(hashes[kept].view(np.int64)))],
-                    names=["doc_id", "text_key", "digest", "n", "b0", "b1", "b2", "b3", "leading"])
+                    names=["doc_id", "text_key", "digest", "n", "bits", "leading"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        describe, "doc_id long, text_key long, digest long, n long, b0 long, b1 long, b2 long, b3 long, leading array<long>")
-
-
-def _bits(rows: pd.DataFrame) -> np.ndarray:
-    return np.ascontiguousarray(rows[["b0", "b1", "b2", "b3"]].to_numpy(np.int64)).view(np.uint64)
+        describe, "doc_id long, text_key long, digest long, n long, bits binary, leading array<long>")
 
 
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Trees of links (a, b) between distinct sets that share a leading shingle and whose bitmaps are near enough."""
-    tiles = sets.select(F.explode("leading").alias("shingle"), "digest", "n", "b0", "b1", "b2", "b3")
+    tiles = sets.select(F.explode("leading").alias("shingle"), "digest", "n", "bits")
 
     def compare(frames):
         held = None
@@ -132,16 +179,15 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
             yield trees(held)
 
     def trees(rows):
-        shingle, digest, size, bits = rows["shingle"].to_numpy(), rows["digest"].to_numpy(), rows["n"].to_numpy(), _bits(rows)
+        shingle, digest, size, bits = rows["shingle"].to_numpy(), rows["digest"].to_numpy(), rows["n"].to_numpy(), Bitmaps(rows["bits"])
         starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])) if len(rows) else np.zeros(0, int)
         ends = np.append(starts[1:], len(rows)) if len(rows) else starts
         pairs = ends - starts == 2  # most tiles: all at once
         i = starts[pairs]
-        apart = np.bitwise_count(bits[i] ^ bits[i + 1]).sum(axis=1, dtype=np.int64) if len(i) else i
-        i = i[apart * (100 + percent) <= (100 - percent) * (size[i] + size[i + 1])]
+        i = i[may_link(bits, size, i, i + 1, percent)]
         left, right = [digest[i]], [digest[i + 1]]
         for start, end in zip(starts[ends - starts > 2], ends[ends - starts > 2]):
-            root = link_tree(bits[start:end], size[start:end], percent)
+            root = link_tree(bits, size, np.arange(start, end), percent)
             own = digest[start:end]
             moved = root != np.arange(end - start)
             left.append(own[moved])
@@ -189,7 +235,7 @@ def exact_links(docs: DataFrame, families: DataFrame, width: int, percent: int,
             shared = np.add.reduceat((own[at] == theirs).astype(np.int64), np.append(0, np.cumsum(size[others]))[:-1])
             return 100 * shared >= percent * (size[i] + size[others] - shared)
 
-        root = link_tree(bitmaps(hashes, borders), size, percent, exact)
+        root = link_tree(Bitmaps(bitmaps(hashes, borders, percent)), size, np.arange(len(rows)), percent, exact)
         moved = root != np.arange(len(rows))
         return pd.DataFrame({"a": digest[moved], "b": digest[root[moved]]})
 
@@ -210,7 +256,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = materialize(shingle_sets(docs, width, percent))
     own = sets.filter("n > 0").groupBy("digest").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least"), F.first("n").alias("n"),
-        *[F.first(f"b{k}").alias(f"b{k}") for k in range(4)], F.first("leading").alias("leading"))
+        F.first("bits").alias("bits"), F.first("leading").alias("leading"))
     own = materialize(own)
     near = components(candidate_links(own, percent))
     families = own.join(near, F.col("digest") == F.col("node")).select(
