@@ -88,14 +88,18 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.dropna(how="any", subset=list(cols))
 
 
-def driver_matrix(spark: SparkSession, data_dir: str, feeds=("load", "smf", "generation"), train: bool = True) -> DataFrame:
-    """Long driver matrix: complete feature rows (and targets when training)."""
+def driver_matrix(spark: SparkSession, data_dir: str, feeds=("load", "smf", "generation"), train: bool = True,
+                  current: bool = False) -> DataFrame:
+    """Long driver matrix: complete feature rows (and targets when training).
+
+    The current value `x` is no feature; rows without it are left out only if `current` asks for that.
+    """
     feats = driver_features(driver_series(spark, data_dir, feeds), with_target=train)
-    return complete_rows(feats, ["x", *SERIES_FEATURES, *(["y"] if train else [])])
+    return complete_rows(feats, [*(["x"] if current else []), *SERIES_FEATURES, *(["y"] if train else [])])
 
 
 def load_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = driver_matrix(spark, data_dir, ("load",))
+    m = driver_matrix(spark, data_dir, ("load",), current=True)
     p = "cons_consumption"
     return m.select("series_id", "date", *CALENDAR, F.col("x").alias(p),
                     *[F.col(f).alias(f"{p}_{f}") for f in SERIES_FEATURES], F.col("y").alias(f"{p}_target"))
@@ -103,7 +107,7 @@ def load_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generation_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation matrix, long: one row per series, source column and hour with its 17 features and target."""
-    return driver_matrix(spark, data_dir, ("generation",)).select(
+    return driver_matrix(spark, data_dir, ("generation",), current=True).select(
         "series_id", "target", "date", *CALENDAR, F.col("x").alias("value"), *SERIES_FEATURES, F.col("y").alias("target_value"))
 
 
