@@ -69,68 +69,21 @@ def clip(x: Column, lo: Column, hi: Column) -> Column:
     return F.when(x.isNull(), None).when(x < lo, lo).when(x > hi, hi).otherwise(x)
 
 
-# ---------------------------------------------------------------- prefix-sum rolling statistics
-#
-# A sliding frame of n rows re-aggregates n values for every row.  Rolling means
-# and deviations are instead taken from running totals: one running sum, sum of
-# squares and count per column (computed incrementally in a single pass), and
-# the n-row statistic is the difference of two lags of those totals.  Values are
-# centred on the key's minimum first, which keeps the sums small and the
-# variance free of cancellation.
+def rolling_mean(x: str | Column, w: WindowSpec, n: int, include_current: bool = False) -> Column:
+    """Mean of the n-row frame; NULL unless all n values are present."""
+    return full_window(F.avg, x, w, n, include_current)
 
-ROW_NUMBER = "_rownum"
 
+def rolling_std(x: str | Column, w: WindowSpec, n: int, include_current: bool = False) -> Column:
+    """Sample standard deviation of the n-row frame, exactly 0 when its values are equal; NULL unless all n are present."""
+    return full_window(F.stddev_samp, x, w, n, include_current)
 
-def _run(c: str, part: str) -> str:
-    return f"_run_{part}_{c}"
 
+def above_mean(x: str | Column, w: WindowSpec, n: int) -> Column:
+    """1 when the previous value exceeds the mean of the n rows before the current one, else 0.
 
-def running_columns(cols, w: WindowSpec, whole: WindowSpec) -> dict[str, Column]:
-    """Phase one: running count, centred sum and centred sum of squares per column, and the row number."""
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = {ROW_NUMBER: F.row_number().over(w)}
-    for c in cols:
-        # A deterministic per-key reference: the expression may be evaluated in more than one plan node.
-        ref = F.min(col(c)).over(whole)
-        centred = col(c) - ref
-        out[_run(c, "ref")] = ref
-        out[_run(c, "n")] = F.count(col(c)).over(running)
-        out[_run(c, "s")] = F.sum(centred).over(running)
-        out[_run(c, "q")] = F.sum(centred * centred).over(running)
-    return out
-
-
-def with_running(df, keys, time: str, cols):
-    """Add the phase-one running totals for `cols`, per key in time order."""
-    w = Window.partitionBy(*keys).orderBy(time)
-    whole = Window.partitionBy(*keys)
-    return df.withColumns(running_columns(list(dict.fromkeys(cols)), w, whole))
-
-
-def _span(c: str, part: str, w: WindowSpec, n: int, include_current: bool) -> Column:
-    """Total of a running column over the frame: the n rows before (or ending at) the current row."""
-    end = F.col(_run(c, part)) if include_current else F.lag(_run(c, part), 1).over(w)
-    start = F.lag(_run(c, part), n if include_current else n + 1).over(w)
-    return end - F.coalesce(start, F.lit(0))
-
-
-def _complete(c: str, w: WindowSpec, n: int, include_current: bool) -> Column:
-    enough_rows = F.col(ROW_NUMBER) >= (n if include_current else n + 1)
-    return enough_rows & (_span(c, "n", w, n, include_current) == n)
-
-
-def prefix_mean(c: str, w: WindowSpec, n: int, include_current: bool = False) -> Column:
-    """Mean of the n-row frame from running totals; NULL unless all n values are present."""
-    mean = F.col(_run(c, "ref")) + _span(c, "s", w, n, include_current) / n
-    return F.when(_complete(c, w, n, include_current), mean)
-
-
-def prefix_std(c: str, w: WindowSpec, n: int, include_current: bool = False) -> Column:
-    """Sample standard deviation of the n-row frame from running totals; NULL unless all n are present."""
-    s, q = _span(c, "s", w, n, include_current), _span(c, "q", w, n, include_current)
-    var = (q - s * s / n) / (n - 1)
-    return F.when(_complete(c, w, n, include_current), F.sqrt(F.greatest(var, F.lit(0.0))))
-
-
-def drop_running(df):
-    return df.drop(*[c for c in df.columns if c.startswith("_run_") or c == ROW_NUMBER])
+    The value must also exceed the frame's minimum, so that equal values are
+    not flagged when their mean is rounded down.
+    """
+    previous = F.lag(x, 1).over(w)
+    return flag((previous > rolling_mean(x, w, n)) & (previous > full_window(F.min, x, w, n)))

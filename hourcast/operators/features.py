@@ -1,7 +1,5 @@
 """Time-series features over clean hourly series.
 
-Rolling means and deviations read running totals that `with_running` adds first.
-
 Offsets count rows, not hours: `x[t-k]` is the value k rows earlier in the same
 key, so a gap makes a lag reach further back.  Rolling statistics exclude the
 current row, use the sample standard deviation and are NULL unless all n values
@@ -17,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import EPS, flag, full_window, prefix_mean, prefix_std
+from hourcast.functions.columns import EPS, above_mean, flag, full_window, rolling_mean, rolling_std
 
 PRICE_LAGS = (1, 3, 24, 48, 72, 168, 336)
 ROLLING_WINDOWS = (24, 168)
@@ -56,17 +54,8 @@ def lag_columns(x: str, w: WindowSpec, lags: Sequence[int], prefix: str = "") ->
 
 def rolling_columns(x: str, w: WindowSpec, windows: Sequence[int], prefix: str = "",
                     stats: Sequence[str] = ("mean", "std", "min", "max"), include_current: bool = False) -> dict[str, Column]:
-    """Rolling statistics of x; mean and std come from running totals (see `with_running`)."""
-    out = {}
-    for n in windows:
-        for s in stats:
-            if s == "mean":
-                out[f"{prefix}rolling_{s}_{n}"] = prefix_mean(x, w, n, include_current)
-            elif s == "std":
-                out[f"{prefix}rolling_{s}_{n}"] = prefix_std(x, w, n, include_current)
-            else:
-                out[f"{prefix}rolling_{s}_{n}"] = full_window(F.min if s == "min" else F.max, x, w, n, include_current)
-    return out
+    fns = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    return {f"{prefix}rolling_{s}_{n}": full_window(fns[s], x, w, n, include_current) for n in windows for s in stats}
 
 
 def diff_columns(x: str, w: WindowSpec, steps: Sequence[int], prefix: str = "", shift: int = 1) -> dict[str, Column]:
@@ -84,9 +73,9 @@ def regime_columns(x: str, w: WindowSpec, windows: Sequence[int] = ROLLING_WINDO
     p1 = F.lag(x, 1).over(w)
     out = ratio_columns(x, w, windows, prefix, "ratio")
     for n in windows:
-        out[f"{prefix}above_mean_{n}"] = flag(p1 > prefix_mean(x, w, n))
+        out[f"{prefix}above_mean_{n}"] = above_mean(x, w, n)
     if 24 in windows:
-        m24, s24 = prefix_mean(x, w, 24), prefix_std(x, w, 24)
+        m24, s24 = rolling_mean(x, w, 24), rolling_std(x, w, 24)
         out[f"{prefix}zscore_24"] = F.try_divide(p1 - m24, s24 + EPS)
     return out
 
@@ -95,7 +84,7 @@ def jump_columns(x: str, w: WindowSpec, windows: Sequence[int], factor: float, p
     """1 when abs(x[t-1] - x[t-2]) exceeds factor times the trailing sample deviation."""
     p1, p2 = F.lag(x, 1).over(w), F.lag(x, 2).over(w)
     return {
-        f"{prefix}{name}_{n}": flag(F.abs(p1 - p2) > factor * prefix_std(x, w, n)) for n in windows
+        f"{prefix}{name}_{n}": flag(F.abs(p1 - p2) > factor * rolling_std(x, w, n)) for n in windows
     }
 
 
@@ -106,20 +95,6 @@ def spike_columns(x: str, w: WindowSpec, q_low: Column, q_high: Column, windows:
     return out
 
 
-def series_model_columns(x: str, w: WindowSpec, prefix: str) -> dict[str, Column]:
-    """The 17 per-column features of the driver models: lags, rolling stats, diffs and ratios."""
-    out = {}
-    out.update(lag_columns(x, w, SERIES_LAGS, f"{prefix}_"))
-    out.update(rolling_columns(x, w, ROLLING_WINDOWS, f"{prefix}_"))
-    out.update(diff_columns(x, w, (1, 24), f"{prefix}_"))
-    out.update(ratio_columns(x, w, ROLLING_WINDOWS, f"{prefix}_", "ratio"))
-    return out
-
-
-def lead_target(x: str, w: WindowSpec, horizon: int = FORECAST_HORIZON) -> Column:
-    return F.lead(x, horizon).over(w)
-
-
 def split_columns(w: WindowSpec, whole: WindowSpec, ratios: tuple[float, float, float] = (0.70, 0.15, 0.15)) -> dict[str, Column]:
     """Row position, series length and train/validation/test label in time order.
 

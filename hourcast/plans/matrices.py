@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import clip, flag, prefix_mean, prefix_std, with_running
+from hourcast.functions.columns import above_mean, clip, rolling_mean, rolling_std
 from hourcast.operators.clean import GENERATION_SOURCES, WEATHER_VARIABLES, clean_region
 from hourcast.operators.features import (
     PRICE_LAGS,
@@ -80,7 +80,7 @@ def driver_features(long: DataFrame, with_target: bool = True, horizon: int = 24
             *[feats[n].alias(n) for n in SERIES_FEATURES]]
     if with_target:
         cols.append(F.lead("x", horizon).over(w).alias("y"))
-    return with_running(long.repartition(*LONG_KEYS), LONG_KEYS, "date", ["x"]).select(*cols)
+    return long.repartition(*LONG_KEYS).select(*cols)
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -116,9 +116,6 @@ def generation_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 DRIVER_COLUMNS = ("smf_smf", "cons_consumption", *[f"gen_{c}" for c in GENERATION_COLUMNS])
 JUMP_COLUMNS = ("smf_smf", "gen_naturalGas", "gen_wind", "gen_sun")
 WEATHER_COLUMNS = tuple(f"weather_{v}" for v in WEATHER_VARIABLES)
-# Exogenous inputs are carried forward over at most this many missing rows, so one
-# missing reading does not blank the 168 following feature rows; prices are never filled.
-EXOGENOUS_FILL_ROWS = 24
 
 
 def price_inputs(spark: SparkSession, data_dir: str, prices: DataFrame | None = None) -> DataFrame:
@@ -140,13 +137,20 @@ def price_inputs(spark: SparkSession, data_dir: str, prices: DataFrame | None =
     return out.drop("region")
 
 
-def price_feature_columns() -> list[str]:
+def own_price_features() -> list[str]:
+    """Features of the price itself and the calendar, which every row of the matrix has."""
     base = CALENDAR + ["ptf_usd_ratio", "ptf_eur_ratio"] + [f"lag_{k}" for k in PRICE_LAGS]
     base += [f"rolling_{s}_{n}" for n in ROLLING_WINDOWS for s in ("mean", "std", "min", "max")]
     base += ["diff_1", "diff_24", "diff_168"]
     base += ["lag_24_clipped", "lag_168_clipped"] + [f"rolling_{s}_{n}_clipped" for n in ROLLING_WINDOWS for s in ("mean", "std")]
     base += ["spike_high", "spike_low", "spike_jump_24", "spike_jump_168"]
     base += ["ptf_ratio_24", "ptf_ratio_168", "ptf_above_mean_24", "ptf_above_mean_168", "ptf_zscore_24"]
+    return base
+
+
+def price_feature_columns() -> list[str]:
+    """All features of the price model; those of weather and driver feeds can be missing on a row."""
+    base = own_price_features()
     for c in WEATHER_COLUMNS:
         base += [c] + [f"{c}_lag_{k}" for k in (1, 24, 168)] + [f"{c}_rolling_mean_{n}" for n in ROLLING_WINDOWS]
     for c in DRIVER_COLUMNS:
@@ -172,26 +176,22 @@ def exogenous_features(inputs: DataFrame) -> DataFrame:
     """Features of every weather and driver column, computed long and pivoted back to one row per hour.
 
     Each column becomes its own (series, column) window partition, so the
-    plan stays the same size however many exogenous columns there are.  A
-    value is carried forward over at most `EXOGENOUS_FILL_ROWS` missing rows;
-    a column the series never reports (e.g. no solar) counts as zero.
+    plan stays the same size however many exogenous columns there are.
+    Missing readings, and columns that a series never reports (e.g. no solar),
+    stay missing in the features that need them.
     """
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("raw")) for c in EXOGENOUS_COLUMNS])
-    long = inputs.select("series_id", "date", F.inline(entries)).repartition("series_id")
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in EXOGENOUS_COLUMNS])
+    long = inputs.select("series_id", "date", F.inline(entries)).repartition(*EXOGENOUS_KEYS)
     w = series_window(EXOGENOUS_KEYS, "date")
-    carried = F.last("raw", ignorenulls=True).over(w.rowsBetween(-EXOGENOUS_FILL_ROWS, 0))
-    never = F.count("raw").over(Window.partitionBy(*EXOGENOUS_KEYS)) == 0
-    filled = long.withColumn("x", F.when(never, F.lit(0.0)).otherwise(carried)).drop("raw")
     f: dict[str, Column] = {}
     f.update(lag_columns("x", w, (1, 24, 168)))
     f.update(rolling_columns("x", w, ROLLING_WINDOWS, "", ("mean", "std")))
     f.update(diff_columns("x", w, (1, 24, 168)))
     f.update(ratio_columns("x", w, ROLLING_WINDOWS))
     for n in ROLLING_WINDOWS:
-        f[f"above_mean_{n}"] = flag(F.lag("x", 1).over(w) > prefix_mean("x", w, n))
+        f[f"above_mean_{n}"] = above_mean("x", w, n)
     f.update(jump_columns("x", w, ROLLING_WINDOWS, 2.5))
-    feats = with_running(filled, EXOGENOUS_KEYS, "date", ["x"]).select(
-        "series_id", "column", "date", "x", *[c.alias(n) for n, c in f.items()])
+    feats = long.select("series_id", "column", "date", "x", *[c.alias(n) for n, c in f.items()])
     wanted = set(price_feature_columns())
     pivots = [F.max(F.when(F.col("column") == c, F.col(name))).alias(_exogenous_name(c, name))
               for c in EXOGENOUS_COLUMNS for name in ["x", *f] if _exogenous_name(c, name) in wanted]
@@ -203,7 +203,6 @@ def price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool = Tru
     w = series_window(["series_id"], "date")
     own = inputs.select("series_id", "date", "ptf", "priceusd", "priceeur").join(bounds, "series_id", "left")
     own = own.repartition("series_id").withColumn("ptf_clipped", clip(F.col("ptf"), F.col("q_low"), F.col("q_high")))
-    own = with_running(own, ["series_id"], "date", ["ptf", "ptf_clipped"])
     f: dict[str, Column] = {}
     f.update(calendar_columns())
     f["ptf_usd_ratio"] = F.when(F.col("priceusd") != 0, F.try_divide(F.col("ptf"), F.col("priceusd")))
@@ -213,8 +212,8 @@ def price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool = Tru
     f.update(diff_columns("ptf", w, (1, 24, 168)))
     f.update({f"lag_{k}_clipped": F.lag("ptf_clipped", k).over(w) for k in (24, 168)})
     for n in ROLLING_WINDOWS:
-        f[f"rolling_mean_{n}_clipped"] = prefix_mean("ptf_clipped", w, n)
-        f[f"rolling_std_{n}_clipped"] = prefix_std("ptf_clipped", w, n)
+        f[f"rolling_mean_{n}_clipped"] = rolling_mean("ptf_clipped", w, n)
+        f[f"rolling_std_{n}_clipped"] = rolling_std("ptf_clipped", w, n)
     f.update(spike_columns("ptf", w, F.col("q_low"), F.col("q_high")))
     f.update(regime_columns("ptf", w))
     cols = ["series_id", "date", "ptf", *[c.alias(n) for n, c in f.items()]]
@@ -227,11 +226,21 @@ def price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool = Tru
         "series_id", "date", "ptf", *names, *tail)
 
 
+def complete_price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool) -> DataFrame:
+    """Stored price features of the rows that have all features of the price itself.
+
+    They are filtered once stored: pushed below the wide window plan, the filter would repeat its expressions.
+    """
+    return complete_rows(materialize(price_features(inputs, bounds, with_target)), own_price_features())
+
+
 _PRICE_ROWS: dict = {}
 
 
 def price_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every price row with complete features, and its 24-row-ahead target (NULL near the end).
+    """Every row with complete features of the price itself, and its 24-row-ahead target (NULL near the end).
+
+    Features of weather and driver feeds are missing where a reading is; the trees send missing values one way.
 
     The wide feature plan is computed once per session and data folder and
     its lineage cut, so training, backfill and latest scoring share one pass.
@@ -245,8 +254,7 @@ def price_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs = materialize(price_inputs(spark, data_dir))
         prices = inputs.select("series_id", "date", F.col("ptf").alias("x"))
         bounds = quantile_bounds(fitting_rows(prices), ["series_id"], "x")
-        feats = price_features(inputs, bounds, with_target=True)
-        _PRICE_ROWS[key] = materialize(complete_rows(feats, price_feature_columns()))
+        _PRICE_ROWS[key] = complete_price_features(inputs, bounds, with_target=True)
     return _PRICE_ROWS[key]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import prefix_mean, prefix_std, with_running
+from hourcast.functions.columns import rolling_mean, rolling_std
 from hourcast.operators.features import (
     PRICE_LAGS,
     ROLLING_WINDOWS,
@@ -31,9 +31,8 @@ KEYS = ["series_id"]
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean prices as x, with running totals for rolling statistics (pruned when a job does not use them)."""
-    prices = clean_price(spark, data_dir, by_series=True).select("series_id", "date", F.col("ptf").alias("x"))
-    return with_running(prices, KEYS, "date", ["x"])
+    """Clean prices as x."""
+    return clean_price(spark, data_dir, by_series=True).select("series_id", "date", F.col("ptf").alias("x"))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +123,8 @@ def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     w = series_window(KEYS, "date")
     cols = {}
     for n in ROLLING_WINDOWS:
-        cols[f"mean_{n}"] = prefix_mean("x", w, n, include_current=True)
-        cols[f"std_{n}"] = prefix_std("x", w, n, include_current=True)
+        cols[f"mean_{n}"] = rolling_mean("x", w, n, include_current=True)
+        cols[f"std_{n}"] = rolling_std("x", w, n, include_current=True)
     return _prices(spark, data_dir).select("series_id", "date", *[c.alias(n) for n, c in cols.items()])
 
 
@@ -175,7 +174,8 @@ def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 200) -> D
     The lagged sums of products for every lag come from one FFT of the
     series' centred prices, O(n log n) instead of O(n * max_lag).  Each
     group is one series' clean hourly history, bounded by the stored span.
-    A lag appears when the series has more rows than the lag.
+    A lag appears when the series has more rows than the lag; a constant
+    series has null values.
     """
     import numpy as np
     import pandas as pd
@@ -187,7 +187,8 @@ def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = 200) -> D
         spectrum = np.fft.rfft(c, size)
         sums = np.fft.irfft(spectrum * np.conj(spectrum), size)[: min(max_lag, n - 1) + 1]
         den = float(np.dot(c, c))
-        values = sums / den if den != 0 else np.full(len(sums), np.nan)
+        # The rounded mean of equal values can differ from them, so the values themselves tell a constant series.
+        values = sums / den if x.min() < x.max() and den > 0 else np.full(len(sums), np.nan)
         return pd.DataFrame({"series_id": pdf["series_id"].iloc[0], "lag": np.arange(len(sums), dtype="int32"),
                              "acf": values})
 

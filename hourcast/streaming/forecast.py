@@ -32,7 +32,7 @@ from hourcast.operators.clean import keep_best, series_offsets
 from hourcast.operators.evaluation import evaluate
 from hourcast.operators.features import quantile_bounds
 from hourcast.plans import signals as signal_jobs
-from hourcast.plans.matrices import complete_rows, price_feature_columns, price_features, price_inputs
+from hourcast.plans.matrices import complete_price_features, price_feature_columns, price_inputs
 from hourcast.plans.models import price_models
 from hourcast.plans.monitoring import EVALUATION_COLUMNS
 from hourcast.plans.price_features import fitting_rows
@@ -47,8 +47,7 @@ EVALUATION_KEY = ["series_id", "forecast_time", "model_version", "prediction_typ
 def latest_feature_rows(spark: SparkSession, data_dir: str, prices: DataFrame) -> DataFrame:
     """Each given series' latest complete price feature row, built from the given clean prices."""
     bounds = quantile_bounds(fitting_rows(prices.select("series_id", "date", F.col("ptf").alias("x"))), ["series_id"], "x")
-    feats = complete_rows(price_features(price_inputs(spark, data_dir, prices), bounds, with_target=False),
-                          price_feature_columns())
+    feats = complete_price_features(price_inputs(spark, data_dir, prices), bounds, with_target=False)
     w = Window.partitionBy("series_id").orderBy(F.desc("date"))
     return feats.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
@@ -77,7 +76,7 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, offsets:
     touched = candidates.select("series_id").distinct()
     prices = clean_feed.read_clean(spark, f"{work}/clean").join(touched, "series_id", "left_semi")
     feats = price_feature_columns()
-    latest = md.require_features(latest_feature_rows(spark, data_dir, prices).select("series_id", "date", *feats), feats)
+    latest = latest_feature_rows(spark, data_dir, prices).select("series_id", "date", *feats)
     clock = newest_arrival.replace(tzinfo=None) if isinstance(newest_arrival, dt.datetime) else newest_arrival
     rows = hist.stamp_predictions(md.score_models(latest, models, ["series_id"]), keys=["series_id"], time="date",
                                   prediction="y_pred", prediction_type="latest", model_version=version, run_id=run_id,

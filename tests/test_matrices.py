@@ -17,12 +17,29 @@ def test_generation_matrix_is_complete_and_keyed(spark, sf_dir):
         assert m.filter(F.col(c).isNull()).count() == 0
 
 
-def test_price_matrix_has_no_nulls_and_no_future_leak(spark, sf_dir):
+def test_price_matrix_has_all_price_features_and_one_latest_row(spark, sf_dir):
     m = mx.price_matrix(spark, sf_dir, "train")
     names = mx.price_feature_columns()
-    assert len(names) == len(set(names))
+    assert len(names) == len(set(names)) and set(names) <= set(m.columns)
     assert m.count() > 0
-    nulls = m.select([F.count_if(F.col(c).isNull()).alias(c) for c in names + ["target"]]).collect()[0]
+    nulls = m.select([F.count_if(F.col(c).isNull()).alias(c) for c in mx.own_price_features() + ["target"]]).collect()[0]
     assert all(v == 0 for v in nulls)
     latest = mx.price_matrix(spark, sf_dir, "inference_latest")
     assert latest.groupBy("series_id").count().filter("count > 1").count() == 0
+
+
+def test_gaps_in_other_feeds_keep_their_rows_and_stay_missing(spark):
+    hour = F.timestamp_add("HOUR", F.col("id").cast("int"), F.expr("TIMESTAMP_NTZ'2024-01-01 00:00:00'"))
+    price = (F.col("id") * 37 % 101 + 1).cast("double")
+    rows = spark.range(600).select(
+        F.lit(1).cast("long").alias("series_id"), hour.alias("date"), price.alias("ptf"), price.alias("priceusd"),
+        price.alias("priceeur"), F.col("id"), *[price.alias(c) for c in mx.EXOGENOUS_COLUMNS if c not in ("smf_smf", "gen_sun")],
+        F.when(~F.col("id").between(400, 429), price).alias("smf_smf"), F.lit(None).cast("double").alias("gen_sun"))
+    bounds = spark.createDataFrame([(1, 0.0, 100.0)], "series_id long, q_low double, q_high double")
+    feats = mx.complete_price_features(rows.drop("id"), bounds, with_target=False)
+    found = feats.orderBy("date").select("smf_smf", "smf_smf_lag_24", "gen_sun", "gen_sun_lag_1").toPandas()
+    assert len(found) == 600 - 336
+    at = 400 - 336
+    assert found["smf_smf"].isna().tolist() == [at <= i < at + 30 for i in range(len(found))]
+    assert found["smf_smf_lag_24"].isna().tolist() == [at + 24 <= i < at + 54 for i in range(len(found))]
+    assert found[["gen_sun", "gen_sun_lag_1"]].isna().all().all()

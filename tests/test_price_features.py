@@ -42,3 +42,25 @@ def test_approx_bounds_within_rank_error(spark, sf_dir):
             assert ranks, "approximate bound must be a data value"
             assert min(abs(r - q * m) for r in ranks) <= 0.01 * m + 1
         assert sid in exact.index
+
+
+def test_flat_stretch_after_varied_prices_has_no_deviation(spark):
+    from hourcast.operators.features import regime_columns, rolling_columns, series_window
+
+    rows = [(1, i, (i * 7919 % 10007) / 7.0) for i in range(20_000)] + [(1, i, 61.37) for i in range(20_000, 20_300)]
+    w = series_window(["series_id"], "date")
+    cols = {**rolling_columns("x", w, (24, 168)), **regime_columns("x", w)}
+    out = spark.createDataFrame(rows, "series_id long, date long, x double").select("date", *[c.alias(n) for n, c in cols.items()])
+    flat = out.filter("date >= 20168").toPandas()
+    assert len(flat) == 132
+    assert (flat[["rolling_std_24", "rolling_std_168"]] == 0).all().all()
+    assert (flat[["ptf_above_mean_24", "ptf_above_mean_168"]] == 0).all().all()
+
+
+def test_constant_series_has_no_autocorrelation(spark, monkeypatch):
+    rows = [(1, i, 0.1) for i in range(300)] + [(2, i, float(i % 2)) for i in range(300)]
+    prices = spark.createDataFrame(rows, "series_id long, date long, x double")
+    monkeypatch.setattr(pf, "_prices", lambda spark, data_dir: prices)
+    out = pf.autocorrelation(spark, "").toPandas()
+    assert out[out.series_id == 1]["acf"].isna().all()
+    assert out[(out.series_id == 2) & (out.lag == 0)]["acf"].tolist() == [pytest.approx(1.0)]
