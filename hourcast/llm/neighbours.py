@@ -69,7 +69,7 @@ def _matrix(column, dim: int) -> np.ndarray:
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = 12, probes: int = 8, reach: int = 2000,
-            block: int = 4000, floor_sample: int = 8192, seed: int = 1) -> DataFrame:
+            block: int = 4000, seed: int = 1) -> DataFrame:
     """The `k` nearest rows found for every row of (vec_id, embedding) that meets the condition `is_query`.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in
@@ -79,10 +79,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = 12, probes:
 
     Queries look into at least `probes` buckets of each table, and into more where
     buckets are small, so that about `reach` rows are seen; a table smaller than
-    that is searched whole.  `floor_sample` rows tell each query a score that its
-    neighbours surely exceed, so tasks return few of the rows that they compare.
-    Buckets are dealt in blocks of about `block` rows, so a bucket that many rows
-    share is no single task's.
+    that is searched whole.  Buckets are dealt in blocks of about `block` rows, so
+    a bucket that many rows share is no single task's.  Each block returns a
+    query's `k` best rows in it, among which are all of its `k` best overall.
     """
     sizes = vectors.groupBy(F.size("embedding").alias("dim")).count().filter("dim > 0")
     common = sizes.orderBy(F.desc("count"), "dim").first()
@@ -93,9 +92,6 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = 12, probes:
     rows = materialize(_usable(vectors, dim).dropDuplicates(["vec_id"]))
     n, axes = rows.count(), 2 * hasher.size
     probes = min(axes, max(probes, -(-reach * axes // max(1, n * tables))) if n > reach else axes)
-    some = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(floor_sample).collect()]
-    sample = _matrix(some, dim).astype(np.float32)
-    place = 3 * k * len(sample) // max(1, min(n, len(sample)))  # well below the k-th best of the sample
 
     def index(batches):
         for batch in batches:
@@ -111,37 +107,45 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = 12, probes:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 vectors = _matrix(part.column(1).to_pylist(), dim)
-                near = vectors.astype(np.float32) @ sample.T
-                floor = -np.partition(-near, place, axis=1)[:, place] if place < len(sample) else np.full(len(vectors), -np.inf)
                 for table in range(tables):
                     bucket = hasher.buckets(vectors, table, probes).astype(np.int32)
                     each = np.repeat(np.arange(len(vectors)), bucket.shape[1])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(each), table, np.int32)), pa.array(bucket.ravel()), part.column(0).take(pa.array(each)),
-                         part.column(1).take(pa.array(each)), pa.array(floor[each].astype(np.float64) - 1e-5)],
-                        names=["table", "bucket", "query_id", "query", "floor"])
+                         part.column(1).take(pa.array(each))],
+                        names=["table", "bucket", "query_id", "query"])
 
     held = rows.mapInArrow(index, "table int, bucket int, vec_id long, vector binary")
     # One row per table and bucket: tables * axes at most.
     parts = F.broadcast(materialize(held.groupBy("table", "bucket").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))))
     held = held.join(parts, ["table", "bucket"]).withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)")).drop("parts")
-    asked = rows.filter(is_query).mapInArrow(probe, "table int, bucket int, query_id long, query binary, floor double")
+    asked = rows.filter(is_query).mapInArrow(probe, "table int, bucket int, query_id long, query binary")
     asked = asked.join(parts, ["table", "bucket"]).withColumn("part", F.explode(F.expr("sequence(0L, parts - 1L)"))).drop("parts")
 
     def compare(queries: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(found):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         candidates, ids = _matrix(found["vector"], dim), found["vec_id"].to_numpy()
+        longest = np.linalg.norm(candidates, axis=1).max()
         result = []
-        for at in range(0, len(queries), 500):
-            part = queries.iloc[at:at + 500]
+        for at in range(0, len(queries), 64):
+            part = queries.iloc[at:at + 64]
             asked_for, own = _matrix(part["query"], dim), part["query_id"].to_numpy()
-            left, right = np.nonzero(asked_for @ candidates.T >= part["floor"].to_numpy()[:, None])
-            other = own[left] != ids[right]
-            left, right = left[other], right[other]
+            near = asked_for @ candidates.T
+            near[own[:, None] == ids] = -np.inf
+            if len(ids) > k:
+                # The products may be rounded otherwise than the scores below, so the k-th gets a little slack.
+                slack = 1e-12 * np.linalg.norm(asked_for, axis=1) * longest
+                floor = np.partition(near, len(ids) - k, axis=1)[:, len(ids) - k] - slack
+                left, right = np.nonzero((near >= floor[:, None]) & (near > -np.inf))
+            else:
+                left, right = np.nonzero(near > -np.inf)
             # The same sum for the same vectors, wherever they stand: equal vectors tie exactly.
             score = (asked_for[left] * candidates[right]).sum(axis=1)
-            result.append(pd.DataFrame({"query_id": own[left], "vec_id": ids[right], "score": score}))
+            order = np.lexsort((ids[right], -score, left))
+            left, right, score = left[order], right[order], score[order]
+            best = np.arange(len(left)) - np.searchsorted(left, left) < k
+            result.append(pd.DataFrame({"query_id": own[left[best]], "vec_id": ids[right[best]], "score": score[best]}))
         return pd.concat(result)
 
     keys = ["table", "bucket", "part"]

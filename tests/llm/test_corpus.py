@@ -204,3 +204,11 @@ def test_empty_tables(spark, docs):
     assert substrings.remove_repeats(none).count() == 0 and jaccard.near_duplicates(none).count() == 0
     assert mixing.pareto_mix(none).count() == 0 and licenses.scan(none).count() == 0
     assert packing.pack(none, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_nearest_among_many_equal_vectors_takes_the_smallest_ids(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, [1.0, 2.0, 3.0, 4.0]) for i in range(900)] + [(i, random.normal(size=4).tolist()) for i in range(900, 1000)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    got = neighbours.nearest(table, F.col("vec_id") == 5, k=7, block=100).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 30.0) for i in (0, 1, 2, 3, 4, 6, 7)]
