@@ -5,7 +5,8 @@ to one cell in each of three rows, and a cell keeps the count and the XOR of its
 digests.  Subtracting two tables cancels what both texts have.  Cells with one
 digest left give it away; taking it out of its other cells frees more, until all
 differing digests are known.  If cells remain, the difference was too large, and
-larger tables are tried.
+larger tables are tried, up to a width at which comparing the digests themselves
+costs less.
 """
 
 from __future__ import annotations
@@ -15,15 +16,19 @@ from pyspark.sql import functions as F
 
 #: Cells in each row of the table that a fingerprint stores.
 STORED = 10
+#: Cells in each row of the largest table that is tried.
+LARGEST = 64
 _CELLS = "array<struct<n:int,k:bigint,c:bigint>>"
 
 
-def paragraph_digests(text: Column, longest: int = 240) -> Column:
-    """Distinct digests of the text's paragraphs; one over `longest` characters counts in parts.
+def paragraph_digests(text: Column, lead: int = 12, step: int = 20) -> Column:
+    """Distinct digests of short parts of the text's paragraphs: the first `lead` characters, then steps of `step`.
 
-    Null and empty texts have none.
+    The short lead gives even a text of 17 characters a part that a change
+    at its end leaves alone.  Null and empty texts have none.
     """
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"[^\n]{{1,{longest}}}"), F.lit(0))
+    pattern = rf"(?<![^\n])[^\n]{{1,{lead}}}|[^\n]{{1,{step}}}"
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), F.lit(0))
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -33,13 +38,22 @@ def _bind(value: str, name: str, body: str) -> str:
 
 
 def _place(digests: str, width: str) -> str:
-    """Cells of `digests`, an array of (n, k), in three rows of `width` cells."""
+    """Cells of `digests`, an array of (n, k), in three rows of `width` cells.
+
+    Digests are dealt to runs of about sqrt(width) cells first and then to the
+    cells, so that no cell looks through all of them.
+    """
     entries = (f"transform({digests}, x -> named_struct('n', x.n, 'k', x.k, 'c', cast(hash(x.k) as bigint), 'r0', pmod(x.k, w),"
                f" 'r1', pmod(shiftright(x.k, 20), w), 'r2', pmod(shiftright(x.k, 40), w)))")
-    rows = ", ".join(
-        f"transform(sequence(0L, w - 1), i -> aggregate(filter(e, x -> x.r{r} = i), named_struct('n', 0, 'k', 0L, 'c', 0L),"
-        f" (s, x) -> named_struct('n', s.n + x.n, 'k', s.k ^ x.k, 'c', s.c ^ x.c)))" for r in range(3))
-    return _bind(f"cast({width} as bigint)", "w", _bind(entries, "e", f"concat({rows})"))
+    rows = []
+    for r in range(3):
+        cells = (f"transform(sequence(b, least(b + g, w) - 1), i -> aggregate(filter(d, x -> x.r{r} = i),"
+                 f" named_struct('n', 0, 'k', 0L, 'c', 0L),"
+                 f" (s, x) -> named_struct('n', s.n + x.n, 'k', s.k ^ x.k, 'c', s.c ^ x.c)))")
+        run = _bind(f"filter(e, x -> x.r{r} >= b and x.r{r} < b + g)", "d", cells)
+        rows.append(f"flatten(transform(sequence(0L, w - 1, g), b -> {run}))")
+    placed = _bind("cast(ceil(sqrt(w)) as bigint)", "g", _bind(entries, "e", f"concat({', '.join(rows)})"))
+    return _bind(f"cast({width} as bigint)", "w", placed)
 
 
 def table(digests: str, width: str) -> str:
@@ -68,12 +82,13 @@ def difference(left: str, right: str, left_table: str | None = None, right_table
     """Digests that only one of two digest arrays (column names) has, as (n, k): n is 1 on the left and -1 on the right.
 
     The stored tables are tried first, then tables of 1.5 and 3 cells per digest of
-    both texts.  Should even those fail, the arrays are compared themselves.
+    both texts, up to `LARGEST`.  Should those fail or be too wide, the arrays are
+    compared themselves, which gives the same digests.
     """
     stored = str(STORED)
     tries = [peel(subtract(left_table or table(left, stored), right_table or table(right, stored)), stored)]
     for width in (f"(size({left}) + size({right})) div 2 + 4", f"size({left}) + size({right}) + 9"):
-        tries.append(peel(subtract(table(left, width), table(right, width)), width))
+        tries.append(f"if({width} <= {LARGEST}, {peel(subtract(table(left, width), table(right, width)), width)}, null)")
     plain = (f"concat(transform(array_except({left}, {right}), x -> named_struct('n', 1, 'k', x)),"
              f" transform(array_except({right}, {left}), x -> named_struct('n', -1, 'k', x)))")
     return F.expr(f"coalesce({', '.join(tries)}, {plain})")
@@ -86,9 +101,11 @@ def fingerprint(cells: str) -> Column:
 
 def likeness(left: str, right: str, left_table: str | None = None, right_table: str | None = None) -> Column:
     """Shared share of two texts' digests, 0 to 1, from their counts and their difference; 1 for two empty texts."""
-    differing = F.size(difference(left, right, left_table, right_table))
+    differing = F.array(F.size(difference(left, right, left_table, right_table)))
     total = F.size(left) + F.size(right)
-    return F.when(total == 0, F.lit(1.0)).otherwise((total - differing) / F.greatest(total + differing, F.lit(1)))
+    # Through an array, so that the difference is found once.
+    share = F.element_at(F.transform(differing, lambda d: (total - d) / F.greatest(total + d, F.lit(1))), 1)
+    return F.when(total == 0, F.lit(1.0)).otherwise(share)
 
 
 def compare_versions(versions: DataFrame) -> DataFrame:

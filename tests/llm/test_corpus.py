@@ -199,6 +199,15 @@ def test_fingerprints_recover_differing_paragraphs(spark):
     assert got[2].fingerprint == got[2].edited_fingerprint and got[0].fingerprint == got[1].fingerprint
 
 
+def test_short_texts_keep_their_likeness_when_the_end_changes(spark):
+    texts = [_words(i, 40)[:n] for i, n in enumerate((18, 30, 60, 120, 350))]
+    rows = [(t, t[:len(t) - len(t) // 3] + "#" * (len(t) // 3)) for t in texts]
+    table = spark.createDataFrame(rows, "text string, edited string").withColumn(
+        "other_digests", fingerprints.paragraph_digests(F.lit(_words(99, 80))))
+    got = fingerprints.compare_versions(table).collect()
+    assert all(r.near_edited > 0 and r.near_other == 0 for r in got) and got[-1].near_edited > 0.4
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("doc_id < 0")
     assert substrings.remove_repeats(none).count() == 0 and jaccard.near_duplicates(none).count() == 0
