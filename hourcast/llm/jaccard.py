@@ -242,6 +242,21 @@ def exact_links(docs: DataFrame, families: DataFrame, width: int, percent: int,
     return sets.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' shingle sets, and for each distinct set its group and its first document, null ids last."""
+    sets = materialize(shingle_sets(docs, width, percent))
+    own = sets.filter("n > 0").groupBy("digest").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"), F.first("n").alias("n"),
+        F.first("bits").alias("bits"), F.first("leading").alias("leading"))
+    own = materialize(own)
+    near = components(candidate_links(own, percent))
+    families = own.join(near, F.col("digest") == F.col("node")).select(
+        F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"), "digest", F.col("component").alias("family"))
+    linked = components(exact_links(docs, families, width, percent))
+    return sets, own.select("digest", "first").join(linked, F.col("digest") == F.col("node"), "left").select(
+        "digest", "first", F.coalesce("component", "digest").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents (doc_id, text; more columns are ignored) that links connect.
 
@@ -253,24 +268,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     that repeat an id are documents of their own; null ids name a group only if it has
     no others.
     """
-    sets = materialize(shingle_sets(docs, width, percent))
-    own = sets.filter("n > 0").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("first"), F.min("doc_id").alias("least"), F.first("n").alias("n"),
-        F.first("bits").alias("bits"), F.first("leading").alias("leading"))
-    own = materialize(own)
-    near = components(candidate_links(own, percent))
-    families = own.join(near, F.col("digest") == F.col("node")).select(
-        F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"), "digest", F.col("component").alias("family"))
-    linked = components(exact_links(docs, families, width, percent))
-    grouped = own.select("digest", "least").join(linked, F.col("digest") == F.col("node"), "left").select(
-        "digest", "least", F.coalesce("component", "digest").alias("group"))
-    names = grouped.groupBy("group").agg(F.min("least").alias("component_id"))
+    sets, grouped = _grouped(docs, width, percent)
+    names = grouped.groupBy("group").agg(F.min("first.doc_id").alias("component_id"))
     named = grouped.join(names, "group").select("digest", "component_id")
     result = sets.select("doc_id", "digest", "n").join(named, "digest", "left")
     return result.select("doc_id", F.col("n").alias("n_shingles"),
                          F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def first_of_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row of each group of `near_duplicates`, that of the smallest id, with all columns of `docs`.
+
+    Rows that repeat id and text are in one group, so one of them stays.  Rows
+    without words are in no group and all stay.
+    """
+    _, grouped = _grouped(docs, width, percent)
+    first = grouped.groupBy("group").agg(F.min("first").alias("first")).select(
+        F.struct("first.doc_id", "first.text_key").alias("_row"))
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    # Equal structs may hold nulls, so null ids are told apart by their texts.
+    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+    once = docs.filter(has_words).withColumn("_row", row).dropDuplicates(["_row"])
+    return once.join(first, "_row", "left_semi").select(docs.columns).unionByName(docs.filter(~has_words))
+
+
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all documents by links of similarity 0.9 on three-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=90)

@@ -47,19 +47,22 @@ def source_targets(sources: DataFrame, most: float = 3.0, cycle: int = 3) -> Dat
         F.when(F.col("_final").isNull(), F.col("_cap")).otherwise(F.least("_cap", F.col("_final") * F.col("_w"))).alias("target"))
 
 
-def pareto_mix(docs: DataFrame, most: float = 3.0, seed: int = 17, weight: str | None = None, bins: int = 4096) -> DataFrame:
+def pareto_mix(docs: DataFrame, most: float = 3.0, seed: int = 17, weight: str | None = None, bins: int = 4096,
+               carry: list[str] = ()) -> DataFrame:
     """Words taken of every document (doc_id, text, source; and `weight`, if named; more columns are ignored).
 
     `weight` multiplies a document's inclusion odds within its source (null or
     not positive: 1).  Returns one row per input row: doc_id, source, size,
-    source_size, target, copies and taken = copies * size.  A source's taken words
+    source_size, target, copies and taken = copies * size, and the columns named in
+    `carry`.  A source's taken words
     differ from its target by half a document's size at most.  Null and empty
     texts have size 0.  Rows that repeat id and text are ranked next to each
     other.  No documents give no rows.
     """
     odds = F.lit(1.0) if weight is None else F.when(F.col(weight) > 0, F.col(weight).cast("double")).otherwise(F.lit(1.0))
     draw = (F.expr(f"shiftrightunsigned(xxhash64(doc_id, text, {int(seed)}), 11)") + 0.5) / F.lit(float(2 ** 53))
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (draw / (1 - draw) / odds).alias("_odds"))
+    carried = [F.struct(*carry).alias("_row")] if carry else []
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (draw / (1 - draw) / odds).alias("_odds"), *carried)
     sized = materialize(sized.withColumn("_bin", F.floor(F.col("_odds") / (1 + F.col("_odds")) * bins)))
 
     # The two tables joined below have one row per source, and per source and bin.
@@ -82,7 +85,7 @@ def pareto_mix(docs: DataFrame, most: float = 3.0, seed: int = 17, weight: str |
     drawn = (F.col("_start") < F.col("_goal")) & (F.col("_end") - F.col("_goal") <= F.col("_goal") - F.col("_start"))
     copies = (F.col("_whole") + drawn.cast("int")).cast("long")
     return joined.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                         (copies * F.col("size")).alias("taken"))
+                         (copies * F.col("size")).alias("taken"), *[F.col(f"_row.{c}").alias(c) for c in carry])
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hourcast.llm import (fingerprints, jaccard, licenses, mixing, neighbours, packing, quality, substrings, toxicity,
                           url_filter)
 from hourcast.llm.components import components
@@ -208,6 +209,18 @@ def test_short_texts_keep_their_likeness_when_the_end_changes(spark):
     assert all(r.near_edited > 0 and r.near_other == 0 for r in got) and got[-1].near_edited > 0.4
 
 
+def test_pipeline_stages_with_repeated_rows_and_null_ids(spark):
+    a, b, c = (_words(i, 60) for i in (201, 202, 203))
+    rows = [(1, a, "s"), (1, a, "s"), (1, a, "s"), (2, a, "s"), (None, b, "s"), (None, b, "s"), (None, c, "s"), (None, a, "s"),
+            (3, "", "s"), (3, "", "s"), (None, None, "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    order = lambda rows: sorted(map(repr, map(tuple, rows)))
+    assert order(kept) == order([(1, a, "s"), (None, b, "s"), (None, c, "s"), (3, "", "s"), (3, "", "s"), (None, None, "s")])
+    # A single source gives each of its documents once.
+    assert order(corpus_pipeline.mix_sources(spark, table, "").collect()) == order(rows)
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("doc_id < 0")
     assert substrings.remove_repeats(none).count() == 0 and jaccard.near_duplicates(none).count() == 0
