@@ -29,6 +29,9 @@ from hourcast.sources.tables import read_table
 _ODD_SPACE = re.compile(r"[^\S \n]")
 _CACHED_WORDS = 400_000
 
+#: Stands for a single id wherever a text has it.
+END_OF_TEXT = {"<|endoftext|>": 50256}
+
 #: How the public byte-level vocabulary splits text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -54,7 +57,7 @@ class ByteBpe:
 
     Text is split before it is merged, and a single blank or line end between
     two words is always such a split, so words are encoded once and looked up
-    after that.  Texts with other white space are encoded as a whole.
+    after that.  Texts with other white space or `END_OF_TEXT` are encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -62,13 +65,16 @@ class ByteBpe:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        coder = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        coder = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
         self._whole = lambda text: np.array(coder.encode_ordinary(text), "<u4").tobytes()
+        self._marked = lambda text: np.array(coder.encode(text, allowed_special="all"), "<u4").tobytes()
         word = coder._core_bpe.encode_ordinary if hasattr(coder, "_core_bpe") else coder.encode_ordinary
         self._inner = _WordIds(lambda text: array("I", word(text)).tobytes(), " ")
         self._first = _WordIds(lambda text: array("I", word(text)).tobytes(), "")
 
     def encode(self, text: str) -> bytes:
+        if any(mark in text for mark in END_OF_TEXT):
+            return self._marked(text)
         if ("  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[:1] in " \n" or text[-1:] in " \n"
                 or _ODD_SPACE.search(text)):
             return self._whole(text)

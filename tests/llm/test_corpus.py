@@ -110,6 +110,18 @@ def test_packing_holds_every_token_once(docs, texts):
         assert [o for o, _ in pieces] == [0, *np.cumsum([n for _, n in pieces])[:-1]] and sum(n for _, n in pieces) <= 2048
 
 
+def test_packing_keeps_the_end_of_text_mark_as_one_id():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    coder = packing.ByteBpe(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    # Marks put into texts for the test.
+    for text in ("one<|endoftext|>two", "<|endoftext|>", "a  b <|endoftext|> \n c<|endoftext|><|endoftext|>", "<|endoftext|"):
+        ids = np.frombuffer(coder.encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids and ids.count(50256) == text.count("<|endoftext|>")
+
+
 def test_nearest_against_all_pairs(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(3000, 24))
