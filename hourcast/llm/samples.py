@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +28,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, keep, rows:
 def id_remainder(by: int):
     """crc32 of the document id as text, modulo `by`."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % by
+
+
+def sampled_texts(docs: DataFrame, rows: int, seed: int = 7) -> DataFrame:
+    """Texts of at most `rows` documents, picked by a hash of text and id.  Only the picked ones are moved."""
+    pick = docs.filter(F.length("text") > 0).select("text", F.xxhash64("doc_id", "text", F.lit(seed)).alias("_pick"))
+    picked = pick.select("_pick").orderBy("_pick").limit(rows).distinct()
+    # Bounded by `rows`, so it can be sent to every worker.
+    return pick.join(F.broadcast(picked), "_pick", "left_semi").limit(rows).select("text")
+
+
+def common_values(docs: DataFrame, values: Callable[[pa.Array], Iterator[np.ndarray]], rows: int = 2000,
+                  share: float = 0.002) -> np.ndarray:
+    """64-bit values that at least `share` of a bounded sample of documents have, ascending.
+
+    `values` yields the distinct ones of each text.  They are counted by the workers; the driver gets the common ones only.
+    """
+    def each(batches):
+        for batch in batches:
+            for found in values(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["value"])
+
+    counts = sampled_texts(docs, rows).mapInArrow(each, "value long").groupBy("value").count()
+    found = counts.filter(F.col("count") >= max(3, int(share * rows))).select("value").toPandas()["value"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))

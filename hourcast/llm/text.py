@@ -37,6 +37,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def join_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Identifiers of joined sequences from those of their parts."""
+    out = left * _ODD
+    out += right
+    out ^= out >> np.uint64(29)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    out ^= out >> np.uint64(32)
+    return out
+
+
 class WordHasher:
     """64-bit hashes of all words of a block of documents, by differences of one running polynomial."""
 
