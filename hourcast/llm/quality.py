@@ -81,12 +81,17 @@ def fit(texts: list[str], labels: np.ndarray, bits: int = 16, dim: int = 8, epoc
     bias = float(np.log(prior / (1 - prior)))
     if len(np.unique(labels)) < 2:
         return SubwordModel(bits, np.zeros(1 << bits, np.float32), bias)
-    hasher, rows = WordHasher(), []
-    for text in texts:
+    hasher, rows, used = WordHasher(), [], []
+    for i, text in enumerate(texts):
         data = np.frombuffer(text.encode(), np.uint8)
         found = [b for _, b in features(data, np.array([0, len(data)]), hasher, bits)]
         bucket, count = np.unique(np.concatenate(found), return_counts=True)
-        rows.append((bucket, (count / max(count.sum(), 1)).astype(np.float32)))
+        if len(bucket):  # texts without words teach nothing
+            rows.append((bucket, (count / count.sum()).astype(np.float32)))
+            used.append(i)
+    labels = labels[used]
+    if not rows:
+        return SubwordModel(bits, np.zeros(1 << bits, np.float32), bias)
     random = np.random.default_rng(seed)
     table = random.normal(0, 0.1, (1 << bits, dim)).astype(np.float32)
     output, offset = np.zeros((dim, 2), np.float32), np.array([0, bias], np.float32)

@@ -42,7 +42,7 @@ def common_values(docs: DataFrame, values: Callable[[pa.Array], Iterator[np.ndar
                   share: float = 0.002) -> np.ndarray:
     """64-bit values that at least `share` of a bounded sample of documents have, ascending.
 
-    `values` yields the distinct ones of each text.  They are counted by the workers; the driver gets the common ones only.
+    `values` yields those of the texts, each text's distinct ones once.  They are counted by the workers; the driver gets the common ones only.
     """
     def each(batches):
         for batch in batches:

@@ -1,15 +1,16 @@
 """Remove long byte strings that already occurred, by a suffix array refined through bucket pointers.
 
-Suffixes start in buckets of short strings.  A bucket's identifier at a position,
-joined with the identifier at a later offset, names the bucket of the string twice
-as long; every round reuses the identifiers of the one before.  Identifiers are
-hashes, so all workers give a string the same one without sorting it first.
-
-Only buckets that can hold a repeat are refined to the full length.  A suffix is
-first filed under the least 32-byte bucket within its first `length` bytes, which
-equal strings share.  Neighbouring suffixes with the same such bucket travel as one
-run.  Sorting runs by bucket and content shows which runs are repeated whole, and
-which buckets hold different runs; only the latter are refined one by one.
+Suffixes start in buckets of 32-byte strings, and a bucket's identifier is the same on all
+workers.  A suffix is filed under the least bucket within its first `length` bytes, which
+equal strings share; buckets known to be common come last in that order, so that a suffix
+which only reaches into a widespread passage is filed under its own words.  Neighbouring
+suffixes with the same such bucket travel as one run.
+
+Sorting runs by bucket and content shows which runs are repeated whole, and which buckets
+hold different runs.  Only the latter are opened: their suffixes are sorted by the bucket
+at their start, those still together by the bucket 32 bytes further on, and so on to the
+full length.  Every round reuses the order and the identifiers of the one before, and
+drops the suffixes that have become unique.
 """
 
 from __future__ import annotations
@@ -19,51 +20,41 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm.text import byte_view, document_blocks, mix
+from hourcast.llm.samples import common_values
+from hourcast.llm.text import byte_view, document_blocks, join_ids, least_of, mix, opened, sealed
 from hourcast.session import materialize
 from hourcast.sources.tables import read_table
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 _FILED = 32  # bytes of the buckets under which suffixes are filed
+_COMMON = np.uint64(1 << 63)
+_NO_ID = np.iinfo(np.int64).min  # a missing id is the smallest
+_OPEN_BYTES = 1 << 23  # of opened runs that are sorted together
 
 
-def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Identifiers of joined strings from those of their parts."""
-    out = left * _STEP
-    out += right
-    out ^= out >> np.uint64(29)
-    out *= np.uint64(0xD6E8FEB86659FD93)
-    out ^= out >> np.uint64(32)
-    return out
-
-
-def bucket_ids(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket identifiers of the 32-byte and the `length`-byte string at each position; 64 <= length < 128."""
+def bucket_ids(data: np.ndarray, length: int) -> np.ndarray:
+    """Identifiers of the `length`-byte string at each position, from those of strings half as long."""
     ids, size = data.astype(np.uint64) + np.uint64(1), 1
-    while size < 64:
-        if size == _FILED:
-            filed = ids
-        ids = _join(ids[:-size], ids[size:])
-        size *= 2
-    return filed, ids if length == size else _join(ids[:len(ids) - (length - size)], ids[length - size:])
-
-
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """Least value of each `width` neighbours."""
-    size = 1
-    while size * 2 <= width:
-        values = np.minimum(values[:-size], values[size:])
+    while size * 2 <= length:
+        ids = join_ids(ids[:-size], ids[size:])
         size *= 2
-    return np.minimum(values[:len(values) - (width - size)], values[width - size:]) if width > size else values
+    return ids if length == size else join_ids(ids[:len(ids) - (length - size)], ids[length - size:])
 
 
-def suffix_runs(data: np.ndarray, offsets: np.ndarray, length: int):
+def suffix_runs(data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray = np.zeros(0, np.uint64)):
     """(document, start, count, bucket, content) of runs of neighbouring suffixes filed in one bucket.
 
-    `content` names the set of `length`-byte strings that start in the run.
+    `content` names the set of `length`-byte strings that start in the run.  `common` buckets are filed under last.
     """
-    filed, full = bucket_ids(data, length)
-    least = _least(filed, length - _FILED + 1)
+    filed = bucket_ids(data, _FILED)
+    far = length // _FILED * _FILED
+    full = filed[:len(data) - length + 1]
+    for at in [*range(_FILED, far - _FILED + 1, _FILED), length - _FILED]:
+        full = join_ids(full, filed[at:at + len(full)])
+    filed = filed >> np.uint64(1)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, filed), len(common) - 1)
+        filed[common[at] == filed] |= _COMMON
+    least = least_of(filed, length - _FILED + 1)
     n = len(full)
     # A suffix counts if its string ends within its document.
     document = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -88,52 +79,125 @@ def _columns(batch):
     return batch.column(0), batch.column(1).to_numpy(zero_copy_only=False), byte_view(batch.column(2))
 
 
-def _find_runs(length: int):
+def _later(bucket, content, ids, places) -> np.ndarray:
+    """Which runs of a block repeat one that comes before them in it."""
+    order = np.lexsort((places, ids, content, bucket))
+    new = np.ones(len(order), bool)
+    new[1:] = (bucket[order[1:]] != bucket[order[:-1]]) | (content[order[1:]] != content[order[:-1]])
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    out = np.zeros(len(order), bool)
+    out[order] = (ids[order] != ids[first]) | (places[order] != places[first])
+    return out
+
+
+def _find_runs(length: int, common):
+    """Runs of all texts.  Those that their own block shows to be repeated get a bucket of their own, so that a passage
+    of many documents reaches its bucket once a block."""
     def find(batches):
         for batch in batches:
-            ids, keys, (offsets, data) = _columns(batch)
-            keys = keys & 0xFFFFFF
+            _, keys, (offsets, data) = _columns(batch)
+            ids, keys = batch.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False), keys & 0xFFFFFF
             for first, last in document_blocks(offsets):
                 own = offsets[first:last + 1] - offsets[first]
                 if own[-1] < length:
                     continue
-                document, starts, counts, bucket, content = suffix_runs(data[offsets[first]:offsets[last]], own, length)
+                document, starts, counts, bucket, content = suffix_runs(
+                    data[offsets[first]:offsets[last]], own, length, common.value)
+                document = document + first
+                places = (keys[document] << 39) | (starts << 7) | counts
+                settled = _later(bucket, content, ids[document], places)
+                bucket = np.where(settled, mix(places.astype(np.uint64)), bucket)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket.view(np.int64)), pa.array(content.view(np.int64)), ids.take(pa.array(document + first)),
-                     pa.array((keys[document + first] << 39) | (starts << 7) | counts)],
-                    names=["bucket", "content", "doc_id", "place"])
+                    [pa.array(bucket.view(np.int64)), pa.array(content.view(np.int64)), batch.column(0).take(pa.array(document)),
+                     pa.array(places), pa.array(settled)], names=["bucket", "content", "doc_id", "place", "settled"])
     return find
 
 
+def _open_runs(length: int, groups: int):
+    """The strings of each document's open runs, packed by group of buckets."""
+    def pack(batches):
+        for batch in batches:
+            _, _, (offsets, data) = _columns(batch)
+            ids = batch.column(0).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
+            found = batch.column(3)
+            runs = found.flatten()
+            bucket, places = (runs.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            owner = np.repeat(np.arange(len(batch)), found.value_lengths().to_numpy(zero_copy_only=False))
+            group = (mix(bucket.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            low = offsets[owner] + ((places >> 7) & 0xFFFFFFFF)
+            high = low + (places & 127) + length - 1
+            rows = []
+            for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+                if len(part):
+                    text = b"".join(data[a:b].tobytes() for a, b in zip(low[part].tolist(), high[part].tolist()))
+                    rows.append((int(group[part[0]]), *sealed((ids[owner[part]], places[part], text))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "size", "packed"])
+    return pack
+
+
+def equal_strings(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes (as indices into `at`) whose first `length` bytes another one shares, and the group of each.
+
+    Each round sorts the suffixes that are still together by the bucket that many bytes further on.
+    """
+    pointers = bucket_ids(data, _FILED)
+    still, group = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for further in [*range(0, length - _FILED, _FILED), length - _FILED]:
+        pointer = pointers[at[still] + further]
+        order = np.lexsort((pointer, group))
+        still, group, pointer = still[order], group[order], pointer[order]
+        new = np.ones(len(still) + 1, bool)
+        new[1:-1] = (group[1:] != group[:-1]) | (pointer[1:] != pointer[:-1])
+        shared = ~(new[:-1] & new[1:])
+        still, group = still[shared], np.cumsum(new[:-1])[shared]
+    return still, group
+
+
 def _refine(length: int):
-    """Full-length buckets of the suffixes of `runs`, an array of places of each document."""
-    def rows(ids, found):
-        full, document, place = map(np.concatenate, zip(*found))
-        return pa.RecordBatch.from_arrays([pa.array(full), ids.take(pa.array(document)), pa.array(place)],
-                                          names=["bucket", "doc_id", "place"])
+    """Repeated suffixes of the open runs of one group of buckets, as runs."""
+    def repeated(packed):
+        ids, places = (np.concatenate(c) for c in list(zip(*packed))[:2])
+        data = np.frombuffer(b"".join(text for _, _, text in packed), np.uint8)
+        counts = places & 127
+        begin = np.cumsum(counts + length - 1) - (counts + length - 1)
+        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        found, group = equal_strings(data, np.repeat(begin, counts) + step, length)
+        run = np.repeat(np.arange(len(ids)), counts)[found]
+        doc, place = ids[run], (places[run] & ~127) + (step[found] << 7)
+        order = np.lexsort((place, doc, group))
+        doc, place, group = doc[order], place[order], group[order]
+        new = np.ones(len(group), bool)
+        new[1:] = group[1:] != group[:-1]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))
+        late = (doc != doc[first]) | (place != place[first])
+        doc, place = doc[late], place[late]
+        order = np.lexsort((place, doc))
+        doc, place = doc[order], place[order]
+        new = np.ones(len(doc), bool)
+        new[1:] = (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 128)
+        head = np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))
+        first = np.flatnonzero((np.arange(len(doc)) - head) % 127 == 0)
+        sizes = np.diff(np.append(first, len(doc)))
+        doc = doc[first]
+        return pa.RecordBatch.from_arrays([pa.array(doc, mask=doc == _NO_ID), pa.array(place[first] + sizes)], names=["doc_id", "place"])
 
     def refine(batches):
+        now, held = None, []
         for batch in batches:
-            ids, keys, (offsets, data) = _columns(batch)
-            out, size = [], 0
-            for i, places in enumerate(batch.column(3).to_pylist()):
-                places = np.array(places, np.int64)
-                starts, counts = (places >> 7) & 0xFFFFFFFF, places & 127
-                at = np.repeat(starts, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                own = data[offsets[i]:offsets[i + 1]]
-                low, high = at.min(), at.max() + length
-                full = bucket_ids(own[low:high], length)[1][at - low]
-                out.append((full.view(np.int64), np.full(len(at), i), (places[0] >> 39 << 39) | (at << 7) | 1))
-                size += len(at)
-                if size > 100_000:
-                    yield rows(ids, out)
-                    out, size = [], 0
-            if out:
-                yield rows(ids, out)
+            for part, size, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                if part != now and held:
+                    yield repeated(held)
+                    held = []
+                now = part
+                held.append(opened(size, packed))
+        if held:
+            yield repeated(held)
     return refine
 
 
-def _cut(length: int):
+def _cut(length: int, whole_characters: bool):
     """Remaining bytes of each document once the strings of all repeated suffixes are gone."""
     def cut(batches):
         for batch in batches:
@@ -149,7 +213,11 @@ def _cut(length: int):
                     np.add.at(edge, starts + (places & 127) + length - 1, -1)
                 gone = np.cumsum(edge[:-1]) > 0
                 spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (len(gone) > 0 and gone[0]))
-                rows.append((len(own), int(gone.sum()), spans, own[~gone].tobytes()))
+                removed = int(gone.sum())
+                if whole_characters and removed:
+                    lead = np.flatnonzero((own & 0xC0) != 0x80)
+                    gone = np.repeat(np.maximum.reduceat(gone, lead), np.diff(np.append(lead, len(own))))
+                rows.append((len(own), removed, spans, own[~gone].tobytes()))
             size, removed, spans, kept = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [ids, batch.column(4), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
@@ -157,50 +225,61 @@ def _cut(length: int):
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, carry: list[str] = ()) -> DataFrame:
+def common_buckets(docs: DataFrame) -> np.ndarray:
+    """Buckets that many documents of a bounded sample hold, ascending, as suffixes are filed under them."""
+    def buckets(texts):
+        offsets, data = byte_view(texts)
+        for i in np.flatnonzero(np.diff(offsets) >= _FILED):
+            yield np.unique(bucket_ids(data[offsets[i]:offsets[i + 1]], _FILED) >> np.uint64(1))
+    return common_values(docs, buckets)
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, carry: list[str] = (), whole_characters: bool = False) -> DataFrame:
     """Remove every byte that a `length`-byte string covers which also starts earlier.
 
     Earlier is a smaller doc_id, or an earlier start in the same document.  Strings are
     judged on the input and never cross documents.  `docs` has doc_id and text (as
     UTF-8; null is empty); the columns named in `carry` are returned too.  Returns
     n_bytes, n_removed, n_spans (runs of removed bytes) and kept, the remaining bytes,
-    for every input row.  Rows that share an id come in the order of a hash of their
+    for every input row; with `whole_characters`, characters of which a byte is removed
+    are left out of it.  Rows that share an id come in the order of a hash of their
     texts; rows that share id and text are one document.  A null id is the smallest.
     """
     same = lambda a, b: F.col(a).eqNullSafe(F.col(b))
     carried = F.struct(*carry) if carry else F.lit(0)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), "text", carried.alias("row"))
+    common = docs.sparkSession.sparkContext.broadcast(common_buckets(docs))
     found = texts.select("doc_id", "key", "text").mapInArrow(
-        _find_runs(length), "bucket long, content long, doc_id long, place long")
+        _find_runs(length, common), "bucket long, content long, doc_id long, place long, settled boolean")
 
     in_order = Window.partitionBy("bucket").orderBy("content", "doc_id", "place")
     all_rows = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = found.select(
-        "content", "doc_id", "place", F.lag(F.struct("content", "doc_id", "place")).over(in_order).alias("before"),
+        "bucket", "content", "doc_id", "place", "settled", F.lag(F.struct("content", "doc_id", "place")).over(in_order).alias("before"),
         (F.first("content").over(all_rows) != F.last("content").over(all_rows)).alias("mixed"))
     new = F.col("before").isNull() | (F.col("before.content") != F.col("content"))
     itself = same("before.doc_id", "doc_id") & (F.col("before.place") == F.col("place"))
-    whole = ~new & ~itself
+    whole = F.col("settled") | (~new & ~itself)
     # The first run of each content is refined where its bucket has other contents.
     marked = marked.filter(whole | (new & F.col("mixed")))
-    marked = materialize(marked.select("doc_id", "place", whole.alias("whole")))
+    marked = materialize(marked.select("bucket", "doc_id", "place", whole.alias("whole")))
 
-    def with_places(places: DataFrame, how: str) -> DataFrame:
+    def with_places(places: DataFrame, value: str, how: str) -> DataFrame:
         listed = places.groupBy(F.col("doc_id").alias("_id"), F.shiftright("place", 39).alias("_key")).agg(
-            F.collect_set("place").alias("places"))
+            F.collect_set(F.expr(value)).alias("places"))
         joined = texts.join(listed, same("doc_id", "_id") & (F.col("key").bitwiseAND(0xFFFFFF) == F.col("_key")), how)
         return joined.select("doc_id", "key", "text", "places", "row")
 
-    open_runs = with_places(marked.filter(~F.col("whole")), "inner")
-    refined = open_runs.select("doc_id", "key", "text", "places").mapInArrow(_refine(length), "bucket long, doc_id long, place long")
-    by_bucket = Window.partitionBy("bucket").orderBy("doc_id", "place")
-    earlier = F.lag(F.struct("doc_id", "place")).over(by_bucket)
-    repeated = refined.withColumn("earlier", earlier).filter(
-        F.col("earlier").isNotNull() & (F.col("earlier") != F.struct("doc_id", "place"))).select("doc_id", "place")
+    still_open = marked.filter(~F.col("whole"))
+    groups = (still_open.agg(F.sum(F.expr(f"(place & 127) + {length - 1}"))).first()[0] or 0) // _OPEN_BYTES + 1
+    opened_runs = with_places(still_open, "struct(bucket, place)", "inner").select("doc_id", "key", "text", "places")
+    packed = opened_runs.mapInArrow(_open_runs(length, groups), "part long, size long, packed binary")
+    repeated = packed.repartition(groups // 8 + 8, "part").sortWithinPartitions("part").mapInArrow(
+        _refine(length), "doc_id long, place long")
     gone = marked.filter("whole").select("doc_id", "place").unionByName(repeated)
     row_type = texts.schema["row"].dataType.simpleString()
-    kept = with_places(gone, "left").mapInArrow(
-        _cut(length), f"doc_id long, row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary")
+    kept = with_places(gone, "place", "left").mapInArrow(
+        _cut(length, whole_characters), f"doc_id long, row {row_type}, n_bytes long, n_removed long, n_spans long, kept binary")
     return kept.select("doc_id", *[F.col(f"row.{c}").alias(c) for c in carry], "n_bytes", "n_removed", "n_spans", "kept")
 
 

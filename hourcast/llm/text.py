@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -47,6 +49,29 @@ def join_ids(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return out
 
 
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """Least value of each `width` neighbours."""
+    size = 1
+    while size * 2 <= width:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return values if size == width else np.minimum(values[:len(values) - (width - size)], values[width - size:])
+
+
+_CODEC = pa.Codec("zstd", 3)
+
+
+def sealed(content: tuple) -> tuple[int, bytes]:
+    """Size and compressed form of arrays and bytes that travel together."""
+    raw = pickle.dumps(content, protocol=5)
+    return len(raw), _CODEC.compress(raw, asbytes=True)
+
+
+def opened(size: int, packed: bytes) -> tuple:
+    """What `sealed` packed."""
+    return pickle.loads(_CODEC.decompress(packed, size, asbytes=True))
+
+
 class WordHasher:
     """64-bit hashes of all words of a block of documents, by differences of one running polynomial."""
 

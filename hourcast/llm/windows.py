@@ -13,7 +13,6 @@ a block, and the windows that reach over its border are filed under their rarer
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,15 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm.samples import common_values
-from hourcast.llm.text import WordHasher, byte_view, document_blocks, join_ids, mix
+from hourcast.llm.text import WordHasher, byte_view, document_blocks, join_ids, least_of, mix, opened, sealed
 from hourcast.sources.tables import read_table
 
 GRAM = 2  # words of a minimiser
-BLOCK = 1 << 24  # bytes of text whose strings are packed together
-BUCKET = 1 << 26  # bytes of packed text a bucket is meant to hold
+BLOCK = 1 << 23  # bytes of text whose strings are packed together
+BUCKET = 1 << 23  # bytes of text a bucket is meant to hold
 _COMMON = np.uint64(1 << 63)
 _NO_ID = np.iinfo(np.int64).min  # a missing id is the smallest
-_CODEC = "zstd"
 
 
 def word_table(data: np.ndarray, borders: np.ndarray, size: int = 1 << 20):
@@ -63,14 +61,6 @@ def window_ids(words: np.ndarray, width: int) -> np.ndarray:
     return ids if size == width else join_ids(ids[:len(ids) - (width - size)], ids[width - size:])
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    size = 1
-    while size * 2 <= width:
-        values = np.minimum(values[:-size], values[size:])
-        size *= 2
-    return values if size == width else np.minimum(values[:len(values) - (width - size)], values[width - size:])
-
-
 def minimisers(words: np.ndarray, windows: np.ndarray, width: int, common: np.ndarray) -> np.ndarray:
     """What each window is filed under: its least word pair, or itself if all of its pairs are common."""
     grams = mix(window_ids(words, GRAM))
@@ -78,7 +68,7 @@ def minimisers(words: np.ndarray, windows: np.ndarray, width: int, common: np.nd
     if len(common):
         at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
         order = np.where(common[at] == grams, order | _COMMON, order)
-    least = _least(order, width - GRAM + 1)
+    least = least_of(order, width - GRAM + 1)
     return np.where(least >= _COMMON, mix(windows), least)
 
 
@@ -105,15 +95,6 @@ def first_owner(ids: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sealed(content: tuple) -> tuple[int, bytes]:
-    raw = pickle.dumps(content, protocol=5)
-    return len(raw), pa.compress(raw, codec=_CODEC, asbytes=True)
-
-
-def _opened(size: int, sealed: bytes) -> tuple:
-    return pickle.loads(pa.decompress(sealed, size, codec=_CODEC, asbytes=True))
-
-
 def _places(ids, keys, owner, starts, counts) -> pa.RecordBatch:
     """Rows that name windows by document, first word and number."""
     ids = pa.array(ids[owner], mask=ids[owner] == _NO_ID)
@@ -163,7 +144,7 @@ def _pack(width: int, n_buckets: int, common):
             offsets, data = byte_view(batch.column(2))
             for first, last in document_blocks(offsets, BLOCK):
                 own = offsets[first:last + 1] - offsets[first]
-                rows = [(b, s, *_sealed(content)) for b, s, content in block(
+                rows = [(b, s, *sealed(content)) for b, s, content in block(
                     ids[first:last], keys[first:last], own, data[offsets[first]:offsets[last]])]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["bucket", "settled", "size", "packed"])
@@ -206,14 +187,14 @@ def _count(width: int):
         for batch in batches:
             for b, settled, size, packed in zip(*(column.to_pylist() for column in batch.columns)):
                 if settled:
-                    ids, keys, starts, counts = _opened(size, packed)
+                    ids, keys, starts, counts = opened(size, packed)
                     yield _places(ids, keys, np.arange(len(ids)), starts, counts)
                     continue
                 if b != bucket and held:
                     yield from _sort_bucket(width, held)
                     held = []
                 bucket = b
-                held.append(_opened(size, packed))
+                held.append(opened(size, packed))
         if held:
             yield from _sort_bucket(width, held)
     return count
@@ -268,7 +249,8 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13, carry: list[str] =
     common = docs.sparkSession.sparkContext.broadcast(common_grams(docs))
     packed = texts.select("doc_id", "key", "text").mapInArrow(
         _pack(width, n_buckets, common), "bucket long, settled boolean, size long, packed binary")
-    places = packed.repartition(max(n_buckets, 8), "bucket").sortWithinPartitions("bucket").mapInArrow(
+    # Several buckets a task even out their sizes.
+    places = packed.repartition(n_buckets // 8 + 8, "bucket").sortWithinPartitions("bucket").mapInArrow(
         _count(width), "doc_id long, key long, start long, count long")
     listed = places.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(
         F.collect_list(F.struct("start", "count")).alias("places"))
