@@ -85,17 +85,18 @@ def scan(docs: DataFrame, notices=NOTICES, phrases=PHRASES, rarest: int = 16, co
     postings = spark.createDataFrame(index, "notice int, word string, place int, key boolean")
     postings = postings.join(rarity, "word", "left").withColumn("idf", F.coalesce("idf", F.log(F.lit(total + 1.0))))
     postings = postings.withColumn("rank", F.row_number().over(Window.partitionBy("notice").orderBy(F.desc("idf"), "place")))
-    keys = postings.filter("key").groupBy("notice").agg(F.collect_list(F.struct("word", "place")).alias("keys"))
-    postings = postings.filter(F.col("rank") <= rarest)
-    weight = postings.groupBy("notice").agg(F.sum("idf").alias("weight")).join(keys, "notice")
-    postings = materialize(postings.join(weight, "notice").select("notice", "word", "place", "idf", "weight", "keys"))
-
-    own = found.filter(F.size("hits") > 0).select("row", "hits", F.explode("hits").alias("hit"))
-    places = own.select("row", "hits", F.col("hit.word").alias("word"), F.col("hit.at").alias("at")).join(F.broadcast(postings), "word")
-    aligned = places.withColumn("start", F.col("at") - F.col("place"))
-    in_place = lambda k: F.array_contains(F.col("hits"), F.struct(k["word"].alias("word"), (F.col("start") + k["place"]).alias("at")))
-    aligned = aligned.filter(F.forall("keys", in_place)).groupBy("row", "notice", "start").agg(
-        (F.sum("idf") / F.greatest(F.first("weight"), F.lit(1e-9))).alias("cover"))
+    rare = F.col("rank") <= rarest
+    totals = postings.groupBy("notice").agg(
+        F.greatest(F.sum(F.when(rare, F.col("idf"))), F.lit(1e-9)).alias("weight"), F.count_if("key").alias("n_keys"))
+    postings = postings.filter(rare | F.col("key")).join(totals, "notice")
+    postings = materialize(postings.select("notice", "word", "place", F.when(rare, F.col("idf")).otherwise(0.0).alias("idf"),
+                                           "key", "weight", "n_keys"))
+
+    own = found.select("row", F.inline("hits"))
+    aligned = own.join(F.broadcast(postings), "word").groupBy("row", "notice", (F.col("at") - F.col("place")).alias("start"))
+    # A place holds one word, so the key words all stand where they should if as many are aligned.
+    aligned = aligned.agg((F.sum("idf") / F.first("weight")).alias("cover"), (F.count_if("key") == F.first("n_keys")).alias("has_keys"))
+    aligned = aligned.filter("has_keys")
     label = F.element_at(F.array(*[F.lit(name) for name, _, _ in notices]), F.col("notice") + 1)
     matched = aligned.filter(F.col("cover") >= cover).groupBy("row").agg(
         F.collect_set(label).alias("notices"), F.least(F.max("cover"), F.lit(1.0)).alias("cover"))
