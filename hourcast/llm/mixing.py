@@ -52,17 +52,18 @@ def pareto_mix(docs: DataFrame, most: float = 3.0, seed: int = 17, weight: str |
     """Words taken of every document (doc_id, text, source; and `weight`, if named; more columns are ignored).
 
     `weight` multiplies a document's inclusion odds within its source (null or
-    not positive: 1).  Returns one row per input row: doc_id, source, size,
+    not positive: 1).  Without it they grow with the square root of its words, so
+    that a source's share is met with fewer, fuller documents.  Returns one row per input row: doc_id, source, size,
     source_size, target, copies and taken = copies * size, and the columns named in
-    `carry`.  A source's taken words
-    differ from its target by half a document's size at most.  Null and empty
+    `carry`.  A source's taken words differ from its target by half a document's size at most.  Null and empty
     texts have size 0.  Rows that repeat id and text are ranked next to each
     other.  No documents give no rows.
     """
-    odds = F.lit(1.0) if weight is None else F.when(F.col(weight) > 0, F.col(weight).cast("double")).otherwise(F.lit(1.0))
+    words = word_count(F.col("text"))
+    odds = F.sqrt((words + 1) / 256) if weight is None else F.when(F.col(weight) > 0, F.col(weight).cast("double")).otherwise(F.lit(1.0))
     draw = (F.expr(f"shiftrightunsigned(xxhash64(doc_id, text, {int(seed)}), 11)") + 0.5) / F.lit(float(2 ** 53))
     carried = [F.struct(*carry).alias("_row")] if carry else []
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), (draw / (1 - draw) / odds).alias("_odds"), *carried)
+    sized = docs.select("doc_id", "source", words.alias("size"), (draw / (1 - draw) / odds).alias("_odds"), *carried)
     sized = materialize(sized.withColumn("_bin", F.floor(F.col("_odds") / (1 + F.col("_odds")) * bins)))
 
     # The two tables joined below have one row per source, and per source and bin.
