@@ -13,10 +13,11 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.llm.components import components
+from hourcast.llm.samples import common_values
 from hourcast.llm.text import WordHasher, byte_view, document_blocks, mix, shingles
 from hourcast.session import materialize
 from hourcast.sources.tables import read_table
@@ -120,18 +121,12 @@ def link_tree(bits: Bitmaps, sizes: np.ndarray, rows: np.ndarray, percent: int,
     return root
 
 
-def common_shingles(docs: DataFrame, width: int, sample: int = 2000, share: float = 0.002) -> np.ndarray:
-    """Hashes that occur in at least `share` of a bounded sample of documents, ascending.
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """Hashes of shingles that many documents of a bounded sample hold, ascending.
 
     They go last in the order of shingles, which keeps tiles small.  Any order gives the same links.
     """
-    some = docs.filter(F.length("text") > 0).select("text", F.xxhash64("text", F.lit(7)).alias("h")).orderBy("h").limit(sample)
-    texts = pa.array(some.toPandas()["text"].tolist(), pa.large_string())
-    hashes = [h for _, _, h, _ in _shingle_blocks(texts, width)] if len(texts) else []
-    if not hashes:
-        return np.zeros(0, np.uint64)
-    found, counts = np.unique(np.concatenate(hashes), return_counts=True)
-    return found[counts >= max(3, share * len(texts))]
+    return common_values(docs, lambda texts: (hashes for _, _, hashes, _ in _shingle_blocks(texts, width)))
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -166,7 +161,10 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     """Trees of links (a, b) between distinct sets that share a leading shingle and whose bitmaps are near enough."""
-    tiles = sets.select(F.explode("leading").alias("shingle"), "digest", "n", "bits")
+    tiles = sets.select(F.explode("leading").alias("shingle"), "digest")
+    # Most shingles lead one set only; bitmaps go where there is something to compare.
+    tiles = tiles.withColumn("members", F.count("*").over(Window.partitionBy("shingle"))).filter("members > 1")
+    tiles = tiles.select("shingle", "digest").join(sets.select("digest", "n", "bits"), "digest")
 
     def compare(frames):
         held = None
@@ -194,7 +192,7 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
             right.append(own[root[moved]])
         return pd.DataFrame({"a": np.concatenate(left), "b": np.concatenate(right)}).drop_duplicates()
 
-    return tiles.repartition("shingle").sortWithinPartitions("shingle", "digest").mapInPandas(compare, "a long, b long").distinct()
+    return tiles.select("shingle", "digest", "n", "bits").repartition("shingle").sortWithinPartitions("shingle", "digest").mapInPandas(compare, "a long, b long").distinct()
 
 
 def exact_links(docs: DataFrame, families: DataFrame, width: int, percent: int, block: int = 3000) -> DataFrame:
