@@ -25,8 +25,8 @@ from hourcast.llm.text import WordHasher, byte_view, document_blocks, join_ids,
 from hourcast.sources.tables import read_table
 
 GRAM = 2  # words of a minimiser
-BLOCK = 1 << 23  # bytes of text whose strings are packed together
-BUCKET = 1 << 23  # bytes of text a bucket is meant to hold
+BLOCK = 1 << 24  # bytes of text whose strings are packed together
+BUCKET = 1 << 25  # bytes of text a bucket is meant to hold
 _COMMON = np.uint64(1 << 63)
 _NO_ID = np.iinfo(np.int64).min  # a missing id is the smallest
 
@@ -250,7 +250,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13, carry: list[str] =
     packed = texts.select("doc_id", "key", "text").mapInArrow(
         _pack(width, n_buckets, common), "bucket long, settled boolean, size long, packed binary")
     # Several buckets a task even out their sizes.
-    places = packed.repartition(n_buckets // 8 + 8, "bucket").sortWithinPartitions("bucket").mapInArrow(
+    places = packed.repartition(n_buckets // 2 + 8, "bucket").sortWithinPartitions("bucket").mapInArrow(
         _count(width), "doc_id long, key long, start long, count long")
     listed = places.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(
         F.collect_list(F.struct("start", "count")).alias("places"))
