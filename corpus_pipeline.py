@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import jaccard, mixing, packing, quality, substrings
@@ -13,32 +13,39 @@ from hourcast.session import checkpoint_dir
 from hourcast.sources.tables import read_table
 
 
+def nested(docs: DataFrame) -> DataFrame:
+    """The columns that operators read, and all but the text as `row`, so that no other name can clash."""
+    return docs.select("doc_id", "text", "source", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def flat(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of `docs`, from `text` and `row` or as given."""
+    columns = {"text": F.col("text")} | changed
+    return rows.select(*[columns[c].alias(c) if c in columns else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on the labelled ones, does not reject."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score_documents(docs, model).filter("quality_score >= 0.3").select(docs.columns)
+    return flat(quality.score_documents(nested(docs), model).filter("quality_score >= 0.3"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates; documents without words stay."""
-    return jaccard.first_of_groups(docs)
+    return flat(jaccard.first_of_groups(nested(docs)), docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document without the 100-byte strings that occurred before; characters cut in half go too."""
-    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = substrings.remove_repeats(docs, carry=others)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    kept = kept.withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long"))
-    return kept.select(docs.columns)
+    kept = substrings.remove_repeats(nested(docs), carry=["row"], whole_characters=True)
+    text = F.col("kept").cast("string")
+    return flat(kept, docs, text=text, n_chars=F.char_length(text).cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's target asks, which can be never."""
-    others = [c for c in docs.columns if c not in ("doc_id", "source")]
-    taken = mixing.pareto_mix(docs.withColumn("_row", F.struct(*others)), carry=["_row"]).filter("copies > 0")
-    taken = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return taken.select(*[F.col(f"_row.{c}").alias(c) if c in others else c for c in docs.columns])
+    taken = mixing.pareto_mix(nested(docs), carry=["text", "row"]).filter("copies > 0")
+    return flat(taken.select("text", "row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +64,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents.  Each is written to the shared checkpoint folder and read again by the next."""
-    folder = f"{checkpoint_dir(spark) or 'spark-warehouse'}/corpus-{uuid.uuid4().hex}"
+    shared = checkpoint_dir(spark)
+    if shared is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all workers share")
+    folder = f"{shared}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
