@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourcast.operators.clean import keep_best
+from hourcast.sources import store
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("series_id", T.LongType()),
@@ -131,37 +132,19 @@ def unscored(features: DataFrame, history: DataFrame, model_version: str, keys:
     return probe.join(stored, [*keys, "_ft"], "left_anti").drop("_ft")
 
 
-def unscored_multi(features: DataFrame, history: DataFrame, versions: dict[str, str], keys: Sequence[str] = ("series_id",),
-                   time: str = "date", horizon_hours: int = 24) -> DataFrame:
-    """Feature rows not yet stored for every (target, version) pair; history is long with a `target` column."""
-    wanted = None
-    for target, version in versions.items():
-        cond = (F.col("target") == target) & (F.col("model_version") == version)
-        wanted = cond if wanted is None else (wanted | cond)
-    done = history.filter(wanted & F.col("forecast_time").isNotNull()).groupBy(*keys, "forecast_time").agg(
-        F.countDistinct("target").alias("_n")).filter(F.col("_n") == len(versions)).select(*keys, F.col("forecast_time").alias("_ft"))
-    probe = features.withColumn("_ft", F.timestamp_add("HOUR", F.lit(horizon_hours), F.col(time)))
-    return probe.join(done, [*keys, "_ft"], "left_anti").drop("_ft")
-
-
 STORE_PARTITION = "forecast_date"
 
 
 def upsert_store(spark, batch: DataFrame, store_path: str) -> None:
-    """Merge a prediction batch into the history store, partitioned by forecast day.
-
-    Only the days the batch touches are read and rewritten, through a staged copy.
-    """
-    from hourcast.sources.sinks import upsert_partitions
-
+    """Merge a prediction batch into the history store; only the forecast days that it touches are read and rewritten."""
     rows = valid_for_store(conform_history(batch)).withColumn(STORE_PARTITION, F.to_date("forecast_time"))
 
     def merge(existing, new):
-        store = existing.drop(STORE_PARTITION) if existing is not None else new.limit(0).drop(STORE_PARTITION)
-        return merge_predictions(store, new.drop(STORE_PARTITION)).withColumn(STORE_PARTITION, F.to_date("forecast_time"))
+        stored = existing.drop(STORE_PARTITION) if existing is not None else new.limit(0).drop(STORE_PARTITION)
+        return merge_predictions(stored, new.drop(STORE_PARTITION)).withColumn(STORE_PARTITION, F.to_date("forecast_time"))
 
-    upsert_partitions(spark, rows, store_path, merge, STORE_PARTITION)
+    store.upsert_partitions(spark, rows, store_path, merge, STORE_PARTITION)
 
 
 def read_store(spark, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*HISTORY_COLUMNS)
+    return store.read_table_parts(spark, store_path).select(*HISTORY_COLUMNS)

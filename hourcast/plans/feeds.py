@@ -67,16 +67,17 @@ def clean_smf(spark: SparkSession, data_dir: str, by_series: bool = False) -> Da
 def clean_load(spark: SparkSession, data_dir: str, by_series: bool = False) -> DataFrame:
     """One consumption value per (series_id, hour), hours built from day plus clock text."""
     feed = _localized(spark, data_dir, "load_feed", by_series)
-    feed = feed.filter(F.col("date").isNotNull() & is_valid_number("consumption"))
+    # Whether a series' days carry a time of day is judged on all of its rows, also those without a value.
     feed = time_from_clock_text(feed, ["series_id"], "date", "time")
+    feed = feed.filter(F.col("date").isNotNull() & is_valid_number("consumption"))
     return feed.groupBy("series_id", "date").agg(F.max("consumption").alias("consumption"))
 
 
 def clean_generation(spark: SparkSession, data_dir: str, by_series: bool = False) -> DataFrame:
     """One generation row per (series_id, hour): the whole row with the largest total."""
     feed = _localized(spark, data_dir, "generation_feed", by_series)
-    feed = feed.filter(F.col("date").isNotNull() & is_valid_number("total"))
     feed = time_from_hour_text(feed, ["series_id"], "date", "hour")
+    feed = feed.filter(F.col("date").isNotNull() & is_valid_number("total"))
     feed = feed.select(
         "series_id", "date", F.col("total").alias("generation"), *[nan_to_null(c).alias(c) for c in GENERATION_SOURCES]
     )
@@ -210,7 +211,7 @@ load_local AS (
   SELECT f.series_id, make_timestamp(epoch_us(f.date) + o.off * 60000000::BIGINT) AS d,
          trim(f.time) AS t, f.consumption
   FROM load_feed f JOIN offsets o ON f.series_id = o.series_id
-  WHERE f.date IS NOT NULL AND f.consumption IS NOT NULL AND NOT isnan(f.consumption)
+  WHERE f.date IS NOT NULL
 ),
 load_flag AS (
   SELECT series_id, bool_or(d <> date_trunc('day', d)) AS any_clock FROM load_local GROUP BY 1
@@ -231,7 +232,8 @@ load_times AS (
   FROM load_local l JOIN load_flag g ON l.series_id = g.series_id
 ),
 clean_load AS (
-  SELECT series_id, CAST(date AS TIMESTAMP) AS date, max(consumption) AS consumption FROM load_times GROUP BY 1, 2
+  SELECT series_id, CAST(date AS TIMESTAMP) AS date, max(consumption) AS consumption FROM load_times
+  WHERE consumption IS NOT NULL AND NOT isnan(consumption) GROUP BY 1, 2
 )"""
 
 CLEAN_LOAD_FEED_SQL = "WITH" + LOCAL_OFFSETS_SQL + "," + CLEAN_LOAD_CTE + "\nSELECT * FROM clean_load"
@@ -248,7 +250,7 @@ gen_local AS (
          CASE WHEN isnan(f.hydro) THEN NULL ELSE f.hydro END AS hydro,
          CASE WHEN isnan(f.lignite) THEN NULL ELSE f.lignite END AS lignite
   FROM generation_feed f JOIN offsets o ON f.series_id = o.series_id
-  WHERE f.date IS NOT NULL AND f.total IS NOT NULL AND NOT isnan(f.total)
+  WHERE f.date IS NOT NULL
 ),
 gen_flag AS (
   SELECT series_id, bool_or(d <> date_trunc('day', d)) AS any_clock,
@@ -268,6 +270,7 @@ clean_generation AS (
     SELECT *, row_number() OVER (PARTITION BY series_id, date ORDER BY generation DESC, naturalGas DESC NULLS LAST,
         wind DESC NULLS LAST, sun DESC NULLS LAST, biomass DESC NULLS LAST, hydro DESC NULLS LAST,
         lignite DESC NULLS LAST) AS rn FROM gen_times
+    WHERE generation IS NOT NULL AND NOT isnan(generation)
   ) WHERE rn = 1
 )"""
 

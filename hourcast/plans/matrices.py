@@ -118,11 +118,13 @@ JUMP_COLUMNS = ("smf_smf", "gen_naturalGas", "gen_wind", "gen_sun")
 WEATHER_COLUMNS = tuple(f"weather_{v}" for v in WEATHER_VARIABLES)
 
 
-def price_inputs(spark: SparkSession, data_dir: str, prices: DataFrame | None = None) -> DataFrame:
+def price_inputs(spark: SparkSession, data_dir: str, prices: DataFrame | None = None,
+                 forecasts: DataFrame | None = None) -> DataFrame:
     """Clean prices with the series' weather, consumption, generation and smf at the same local hour.
 
     `prices` replaces the stored feed's clean prices (e.g. a streamed clean table); the exogenous
-    feeds are then joined only where the given series need them.
+    feeds are then joined only where the given series need them.  `forecasts` (series_id, target, date,
+    y_pred) fill hours without an observed driver value.
     """
     prices = clean_price(spark, data_dir) if prices is None else prices
     series = read_table(spark, data_dir, "market_series").select("series_id", clean_region("weather_region").alias("region"))
@@ -134,6 +136,10 @@ def price_inputs(spark: SparkSession, data_dir: str, prices: DataFrame | None =
     out = prices.join(series, "series_id", "left").join(weather, ["region", "date"], "left")
     for side in (smf, load, gen):
         out = out.join(side, ["series_id", "date"], "left")
+    if forecasts is not None:
+        filled = [F.max(F.when(F.col("target") == t, F.col("y_pred"))).alias(f"_{t}") for t in DRIVER_TARGETS]
+        out = out.join(forecasts.groupBy("series_id", "date").agg(*filled), ["series_id", "date"], "left")
+        out = out.withColumns({t: F.coalesce(t, f"_{t}") for t in DRIVER_TARGETS}).drop(*[f"_{t}" for t in DRIVER_TARGETS])
     return out.drop("region")
 
 
@@ -226,48 +232,30 @@ def price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool = Tru
         "series_id", "date", "ptf", *names, *tail)
 
 
-def complete_price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool) -> DataFrame:
-    """Stored price features of the rows that have all features of the price itself.
+def with_look_back(inputs: DataFrame, bounds: DataFrame, with_target: bool) -> DataFrame:
+    """Stored price features of the rows with a full look-back of 336 prices.
 
-    They are filtered once stored: pushed below the wide window plan, the filter would repeat its expressions.
+    Other features can be missing on a row: the trees send missing values one way.  The rows are filtered once
+    stored: pushed below the wide window plan, the filter would repeat its expressions.
     """
-    return complete_rows(materialize(price_features(inputs, bounds, with_target)), own_price_features())
+    return materialize(price_features(inputs, bounds, with_target)).filter(F.col(f"lag_{max(PRICE_LAGS)}").isNotNull())
 
 
-_PRICE_ROWS: dict = {}
+def fitted_bounds(prices: DataFrame) -> DataFrame:
+    """Clip bounds from each series' train and validation rows, so that test rows never shape their own features."""
+    return quantile_bounds(fitting_rows(prices.select("series_id", "date", F.col("ptf").alias("x"))), ["series_id"], "x")
 
 
-def price_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row with complete features of the price itself, and its 24-row-ahead target (NULL near the end).
+def price_matrix(spark: SparkSession, data_dir: str, mode: str = "train", bounds: DataFrame | None = None,
+                 forecasts: DataFrame | None = None) -> DataFrame:
+    """Price feature matrix in mode `train` (features and target), `inference_backfill` or `inference_latest`.
 
-    Features of weather and driver feeds are missing where a reading is; the trees send missing values one way.
-
-    The wide feature plan is computed once per session and data folder and
-    its lineage cut, so training, backfill and latest scoring share one pass.
-    Clip bounds come from each series' train and validation rows, so test
-    rows never shape the features they are scored on.
+    `bounds` are the clip bounds saved with a model, by default fitted anew; `forecasts` fill driver gaps.  The matrix is
+    computed on each call and stored, so callers that need it twice should keep it.
     """
-    key = (id(spark.sparkContext), data_dir)
-    if key not in _PRICE_ROWS:
-        # The joined inputs are read three times (own features, clip bounds, exogenous
-        # features): store them once instead of re-cleaning every feed for each.
-        inputs = materialize(price_inputs(spark, data_dir))
-        prices = inputs.select("series_id", "date", F.col("ptf").alias("x"))
-        bounds = quantile_bounds(fitting_rows(prices), ["series_id"], "x")
-        _PRICE_ROWS[key] = complete_price_features(inputs, bounds, with_target=True)
-    return _PRICE_ROWS[key]
-
-
-def forget_price_rows(data_dir: str | None = None) -> None:
-    """Drop the computed price rows (all, or one data folder's) so the next call recomputes them,
-    e.g. after the stored feeds changed in a long-running process."""
-    for key in [k for k in _PRICE_ROWS if data_dir is None or k[1] == data_dir]:
-        _PRICE_ROWS.pop(key).unpersist()
-
-
-def price_matrix(spark: SparkSession, data_dir: str, mode: str = "train") -> DataFrame:
-    """Price feature matrix in mode `train` (features and target), `inference_backfill` or `inference_latest`."""
-    rows = price_feature_rows(spark, data_dir)
+    # The joined inputs are read three times: store them once instead of cleaning every feed for each.
+    inputs = materialize(price_inputs(spark, data_dir, forecasts=forecasts))
+    rows = with_look_back(inputs, fitted_bounds(inputs) if bounds is None else bounds, with_target=True)
     if mode == "train":
         return rows.filter(F.col("target").isNotNull())
     if mode == "inference_backfill":

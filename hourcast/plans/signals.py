@@ -77,10 +77,14 @@ def top_signal_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.top_hours(signals(spark, data_dir), KEYS)
 
 
-def settlement(spark: SparkSession, data_dir: str, min_bid: float = 0.0, history: DataFrame | None = None) -> DataFrame:
+def settlement(spark: SparkSession, data_dir: str, min_bid: float = 0.0, history: DataFrame | None = None,
+               prices: DataFrame | None = None) -> DataFrame:
+    """Settled signal hours; `prices` are clean prices to settle against, by default those of the stored feed."""
     sig = signals(spark, data_dir, history=history)
     base = read_table(spark, data_dir, "market_series").select("series_id", F.col("base_mwh").alias("_base"))
-    priced = st.attach_prices(sig.join(base, KEYS), market_table(spark, data_dir), clean_smf(spark, data_dir), KEYS)
+    smf = clean_smf(spark, data_dir)
+    market = market_table(spark, data_dir) if prices is None else prices.join(smf, ["series_id", "date"])
+    priced = st.attach_prices(sig.join(base, KEYS), market, smf, KEYS)
     gen = st.attach_generation(priced, clean_generation(spark, data_dir), KEYS, F.col("_base"))
     bids = st.strategy_bids(gen, F.col("_base"), min_bid)
     return st.compare(st.settle(st.settle(bids, "baseline"), "strategy")).select(*SETTLEMENT_COLUMNS)

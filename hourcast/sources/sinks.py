@@ -1,81 +1,10 @@
-"""Writing results: feed appends, whole-table snapshots, summaries and the prediction store."""
+"""Summary documents: one JSON object per key."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("year", "month"),
-                       time_col: str | None = None) -> None:
-    """Append rows to a raw feed store partitioned by the given columns.
-
-    Rows with a NULL time are dropped first.  Rows are clustered by the
-    partition columns so each task writes few files per partition.
-    """
-    if time_col is not None:
-        df = df.filter(F.col(time_col).isNotNull())
-    df.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).option(
-        "compression", "snappy").parquet(path)
-
-
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a stage's whole output."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+from pyspark.sql import DataFrame
 
 
 def write_summary(df: DataFrame, path: str) -> None:
-    """Write a per-key summary document as JSON lines (one object per key)."""
-    df.write.mode("overwrite").json(path)
-
-
-def staging_path(store_path: str) -> str:
-    """A fresh staging folder beside the store, on the same file system."""
-    return f"{store_path.rstrip('/')}__staging/{uuid.uuid4().hex}"
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def upsert_partitions(spark: SparkSession, batch: DataFrame, store_path: str,
-                      merge: Callable[[DataFrame | None, DataFrame], DataFrame], partition_col: str) -> None:
-    """Merge a batch into a partitioned Parquet store, rewriting only the partitions it touches.
-
-    1. read the store's partitions that the batch touches and merge the batch into them;
-    2. write the merged partitions to a staging folder (the store is untouched,
-       so a failure here leaves it whole);
-    3. overwrite just those partitions from the staged copy (dynamic partition
-       overwrite); untouched partitions are never rewritten.
-
-    `merge(store_rows, batch_rows)` must be idempotent, which makes a rerun
-    after a failure in step 3 safe.  One writer at a time per store.
-    """
-    existing = None
-    if _path_exists(spark, store_path):
-        touched = batch.select(partition_col).distinct()
-        existing = spark.read.parquet(store_path).join(touched, partition_col, "left_semi")
-    merged = merge(existing, batch)
-    stage = staging_path(store_path)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(stage).write.mode("overwrite").partitionBy(partition_col).parquet(store_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    _remove_own_folder(spark, stage)
+    """Write a new folder of JSON lines, one document per row."""
+    df.write.json(path)

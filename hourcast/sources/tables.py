@@ -29,6 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """(folder, file pattern) to stream a stored table from, be it one file or a folder of them."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(make(path)).isDirectory():
+        return path, "*.parquet"
+    folder, name = path.rsplit("/", 1)
+    return folder, name
+
+
 def read_feed(spark: SparkSession, path: str, schema=None, merge_schema: bool = False) -> DataFrame:
     """Scan a raw feed written by the append sink (a file or a year/month partitioned folder).
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from hourcast.functions.columns import is_valid_number, nan_to_null
 from hourcast.operators.clean import keep_best, series_offsets, with_local_time
 from hourcast.session import checkpoint_dir
-from hourcast.sources import sinks
-from hourcast.sources.tables import read_table, table_path
+from hourcast.sources import store
+from hourcast.sources.tables import read_table, stream_source, table_path
 
 KEY = ["series_id", "date"]
 STORED = ["series_id", "date", "ptf", "row_id", "priceusd", "priceeur"]
@@ -56,7 +56,7 @@ def merge_into_clean(spark: SparkSession, candidates: DataFrame, store_path: str
         rows = new.drop(PARTITION) if existing is None else existing.drop(PARTITION).unionByName(new.drop(PARTITION))
         return _with_partition(best_prices(rows))
 
-    sinks.upsert_partitions(spark, _with_partition(candidates), store_path, merge, PARTITION)
+    store.upsert_partitions(spark, _with_partition(candidates), store_path, merge, PARTITION)
 
 
 def start_clean_price_stream(spark: SparkSession, source_dir: str, offsets: DataFrame, store_path: str,
@@ -83,7 +83,7 @@ def start_clean_price_stream(spark: SparkSession, source_dir: str, offsets: Data
 
 
 def read_clean(spark: SparkSession, store_path: str) -> DataFrame:
-    return spark.read.parquet(store_path).select(*CLEAN_COLUMNS)
+    return store.read_table_parts(spark, store_path).select(*CLEAN_COLUMNS)
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -97,8 +97,7 @@ def stream_clean_feed(spark: SparkSession, data_dir: str, work_dir: str | None =
         raise ValueError("set spark.checkpoint.dir (a shared folder) or pass work_dir")
     run = f"{base.rstrip('/')}/stream_clean_feed/{uuid.uuid4().hex}"
     offsets = series_offsets(read_table(spark, data_dir, "market_series"), read_table(spark, data_dir, "zones"))
-    source = table_path(data_dir, "price_feed")
-    folder, name = source.rsplit("/", 1)
-    query = start_clean_price_stream(spark, folder, offsets, f"{run}/clean", f"{run}/checkpoint", glob=name)
+    folder, files = stream_source(spark, table_path(data_dir, "price_feed"))
+    query = start_clean_price_stream(spark, folder, offsets, f"{run}/clean", f"{run}/checkpoint", glob=files)
     query.awaitTermination()
     return read_clean(spark, f"{run}/clean")

@@ -30,24 +30,29 @@ from hourcast.operators import models as md
 from hourcast.operators.boosting import TreeParams
 from hourcast.operators.clean import keep_best, series_offsets
 from hourcast.operators.evaluation import evaluate
-from hourcast.operators.features import quantile_bounds
 from hourcast.plans import signals as signal_jobs
-from hourcast.plans.matrices import complete_price_features, price_feature_columns, price_inputs
+from hourcast.plans.matrices import price_feature_columns, price_inputs, with_look_back
 from hourcast.plans.models import price_models
-from hourcast.plans.monitoring import EVALUATION_COLUMNS
-from hourcast.plans.price_features import fitting_rows
+from hourcast.plans.monitoring import DEFAULT_CLOCK, EVALUATION_COLUMNS
 from hourcast.session import checkpoint_dir
-from hourcast.sources import sinks
-from hourcast.sources.tables import read_table, table_path
+from hourcast.sources import store
+from hourcast.sources.registry import SavedModels
+from hourcast.sources.tables import read_table, stream_source, table_path
 from hourcast.streaming import clean_feed
 
 EVALUATION_KEY = ["series_id", "forecast_time", "model_version", "prediction_type"]
 
 
-def latest_feature_rows(spark: SparkSession, data_dir: str, prices: DataFrame) -> DataFrame:
-    """Each given series' latest complete price feature row, built from the given clean prices."""
-    bounds = quantile_bounds(fitting_rows(prices.select("series_id", "date", F.col("ptf").alias("x"))), ["series_id"], "x")
-    feats = complete_price_features(price_inputs(spark, data_dir, prices), bounds, with_target=False)
+# Hours of history that the latest feature row can reach: 336 rows of look-back, with room for missing hours.
+LOOK_BACK_HOURS = 2 * 336
+
+
+def latest_feature_rows(spark: SparkSession, data_dir: str, prices: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each given series' latest price feature row, built from the last of the given clean prices."""
+    newest = prices.groupBy("series_id").agg(F.max("date").alias("_newest"))
+    recent = prices.join(newest, "series_id").filter(
+        F.col("date") >= F.timestamp_add("HOUR", F.lit(-LOOK_BACK_HOURS), F.col("_newest"))).drop("_newest")
+    feats = with_look_back(price_inputs(spark, data_dir, recent), bounds, with_target=False)
     w = Window.partitionBy("series_id").orderBy(F.desc("date"))
     return feats.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
@@ -61,11 +66,11 @@ def _upsert_evaluations(spark: SparkSession, rows: DataFrame, path: str) -> None
         best = keep_best(both, EVALUATION_KEY, ["evaluation_created_at", "created_at", "run_id", "y_pred"], payload)
         return best.select(*EVALUATION_COLUMNS).withColumn(part, F.to_date("forecast_time"))
 
-    sinks.upsert_partitions(spark, rows.withColumn(part, F.to_date("forecast_time")), path, merge, part)
+    store.upsert_partitions(spark, rows.withColumn(part, F.to_date("forecast_time")), path, merge, part)
 
 
-def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, offsets: DataFrame, models: DataFrame,
-                  version: str, work: str, run_id: str) -> None:
+def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, offsets: DataFrame, saved: SavedModels,
+                  work: str, run_id: str) -> None:
     """Apply one batch of raw price rows to the clean table, forecasts, signals, settlement and evaluation."""
     candidates = clean_feed.batch_candidates(batch, offsets).persist()
     newest_arrival = batch.agg(F.max("fetched_at")).first()[0]
@@ -76,15 +81,16 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, offsets:
     touched = candidates.select("series_id").distinct()
     prices = clean_feed.read_clean(spark, f"{work}/clean").join(touched, "series_id", "left_semi")
     feats = price_feature_columns()
-    latest = latest_feature_rows(spark, data_dir, prices).select("series_id", "date", *feats)
+    latest = latest_feature_rows(spark, data_dir, prices, saved.bounds).select("series_id", "date", *feats)
     clock = newest_arrival.replace(tzinfo=None) if isinstance(newest_arrival, dt.datetime) else newest_arrival
-    rows = hist.stamp_predictions(md.score_models(latest, models, ["series_id"]), keys=["series_id"], time="date",
-                                  prediction="y_pred", prediction_type="latest", model_version=version, run_id=run_id,
+    rows = hist.stamp_predictions(md.score_models(latest, saved.models, ["series_id"]), keys=["series_id"], time="date",
+                                  prediction="y_pred", prediction_type="latest", model_version=saved.version, run_id=run_id,
                                   created_at=clock)
     hist.upsert_store(spark, rows, f"{work}/predictions")
     history = hist.read_store(spark, f"{work}/predictions")
-    sinks.write_snapshot(signal_jobs.signals(spark, data_dir, history=history), f"{work}/signals")
-    sinks.write_snapshot(signal_jobs.settlement(spark, data_dir, history=history), f"{work}/settlement")
+    store.replace_table(signal_jobs.signals(spark, data_dir, history=history), f"{work}/signals")
+    store.replace_table(signal_jobs.settlement(spark, data_dir, history=history,
+                                                 prices=clean_feed.read_clean(spark, f"{work}/clean")), f"{work}/settlement")
     changed_hours = candidates.select("series_id", F.col("date").alias("forecast_time"))
     affected = history.join(changed_hours, ["series_id", "forecast_time"], "left_semi").unionByName(
         hist.conform_history(rows))
@@ -95,14 +101,10 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, offsets:
 
 
 def start_forecast_stream(spark: SparkSession, data_dir: str, source_dir: str, work: str, glob: str = "*.parquet",
-                          params: TreeParams = TreeParams(), clock: dt.datetime | None = None, run_id: str = "stream",
-                          files_per_batch: int | None = None, available_now: bool = True, models: DataFrame | None = None,
-                          version: str | None = None):
+                          params: TreeParams = TreeParams(), clock: dt.datetime = DEFAULT_CLOCK, run_id: str = "stream",
+                          files_per_batch: int | None = None, available_now: bool = True, saved: SavedModels | None = None):
     """Start the refresh stream over raw price files under `source_dir`; outputs go under `work`."""
-    if models is None:
-        from hourcast.plans.monitoring import DEFAULT_CLOCK
-
-        _, models, version = price_models(spark, data_dir, params, clock or DEFAULT_CLOCK)
+    saved = saved or price_models(spark, data_dir, params, clock)
     offsets = series_offsets(read_table(spark, data_dir, "market_series"), read_table(spark, data_dir, "zones"))
     schema = spark.read.option("pathGlobFilter", glob).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
@@ -110,7 +112,7 @@ def start_forecast_stream(spark: SparkSession, data_dir: str, source_dir: str, w
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(spark, data_dir, batch, offsets, models, version, work, run_id)
+        refresh_batch(spark, data_dir, batch, offsets, saved, work, run_id)
 
     writer = reader.parquet(source_dir).writeStream.foreachBatch(each_batch).option(
         "checkpointLocation", f"{work}/checkpoint")
@@ -130,8 +132,7 @@ def stream_forecast(spark: SparkSession, data_dir: str, work_dir: str | None = N
         raise ValueError("set spark.checkpoint.dir (a shared folder) or pass work_dir")
     work = f"{base.rstrip('/')}/stream_forecast/{uuid.uuid4().hex}"
     hist.upsert_store(spark, read_table(spark, data_dir, "prediction_history"), f"{work}/predictions")
-    source = table_path(data_dir, "price_feed")
-    folder, name = source.rsplit("/", 1)
-    query = start_forecast_stream(spark, data_dir, folder, work, glob=name)
+    folder, files = stream_source(spark, table_path(data_dir, "price_feed"))
+    query = start_forecast_stream(spark, data_dir, folder, work, glob=files)
     query.awaitTermination()
     return hist.read_store(spark, f"{work}/predictions")

@@ -3,7 +3,7 @@ import os
 import duckdb
 import pytest
 
-from hourcast.session import build_session
+from hourcast.session import build_session, ensure_checkpoint_dir
 
 TABLES = (
     "zones",
@@ -23,9 +23,10 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session("local[4]", "hourcast-tests", {"spark.sql.shuffle.partitions": "4"})
     session.sparkContext.setLogLevel("ERROR")
+    ensure_checkpoint_dir(session, str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

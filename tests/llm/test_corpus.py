@@ -150,6 +150,14 @@ def test_mix_meets_its_targets(spark):
     assert got.sort_values("doc_id").taken.tolist() == again.sort_values("doc_id").taken.tolist()
 
 
+def test_longer_documents_are_likelier_to_be_drawn(spark):
+    rows = [(i, "w " * (400 if i % 2 else 10), f"s{i % 3}") for i in range(6000)]
+    got = mixing.pareto_mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    part = got[got.source == "s0"]  # takes half of its words
+    drawn = part.groupby("size").copies.mean()
+    assert drawn[400] > drawn[10] > 0
+
+
 def test_targets_stop_at_their_limit(spark):
     sources = spark.createDataFrame([("a", 100), ("b", 1), (None, 100)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sources).collect()}
@@ -164,6 +172,9 @@ def test_quality_learns_on_held_out_texts():
     scores = model.score(pa.array(good[200:] + bad[70:] + [None, ""]))
     assert (scores[:100] > 0.5).mean() > 0.95 and (scores[100:130] < 0.5).mean() > 0.95 and scores[-1] == scores[-2]
     assert 0 < quality.fit(["a"], np.array([1])).score(pa.array(["b"]))[0] < 1
+    # Texts of white space only have no features.
+    assert quality.fit(good[:50] + bad[:50] + [" \n", "\t"], np.array([1] * 50 + [0] * 50 + [1, 0])).score(pa.array(good[60:61]))[0] > 0.5
+    assert 0 < quality.fit([" ", "\n"], np.array([0, 1])).score(pa.array(["b"]))[0] < 1
 
 
 def test_toxicity_scores_clauses():
@@ -189,6 +200,12 @@ def test_license_phrases_and_notices(spark):
     assert all(got[i].labels == [] and got[i].score == 0 for i in (3, 4, 6))
 
 
+def test_a_long_licence_text_takes_time_in_proportion(spark):
+    text = "permission license apache software " * 60_000
+    got = licenses.scan(spark.createDataFrame([(1, text + "MIT License")], "doc_id long, text string")).first()
+    assert got.places == [240_000] and got.n_words == 240_002
+
+
 def test_url_rules_and_templates(spark):
     urls = {
         1: "https://WWW.Example.com/en/1?x#y", 2: "http://m.example.com/en/2", 3: "http://a.net/es/3", 4: "http://a.net/en/3",
@@ -233,6 +250,21 @@ def test_pipeline_stages_with_repeated_rows_and_null_ids(spark):
     assert order(corpus_pipeline.mix_sources(spark, table, "").collect()) == order(rows)
 
 
+def test_pipeline_stages_keep_clashing_columns_and_replacement_characters(spark, small_dir):
+    same = _words(301, 60)
+    rows = [(i, f"\ufffd {_words(i, 30)} {same} é{i}", "s", "k", 1, "r", 0.1) for i in range(400, 406)]
+    names = "doc_id long, text string, source string, kept string, n_removed int, row string, quality_score double"
+    table = spark.createDataFrame(rows, names)
+    cut = corpus_pipeline.remove_repeated_passages(spark, table, "")
+    got = {r.doc_id: r for r in cut.collect()}
+    assert cut.columns == table.columns and got[400].text == rows[0][1]
+    assert all("\ufffd" in r.text and (r.kept, r.n_removed, r.row) == ("k", 1, "r") for r in got.values())
+    assert len(got[401].text) < len(rows[1][1]) - 90
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources, corpus_pipeline.keep_quality):
+        out = stage(spark, table, small_dir)
+        assert out.columns == table.columns and {tuple(r) for r in out.collect()} <= set(rows)
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("doc_id < 0")
     assert substrings.remove_repeats(none).count() == 0 and jaccard.near_duplicates(none).count() == 0

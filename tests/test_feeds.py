@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from hourcast.plans import feeds
@@ -20,3 +22,25 @@ CASES = [
 def test_matches_its_sql(spark, request, job, sql, key, which):
     data_dir = request.getfixturevalue(which)
     assert_matches(job(spark, data_dir), duck(data_dir), sql, key)
+
+
+def test_a_time_of_day_counts_even_on_rows_without_a_value(spark, tmp_path):
+    # Made up for the test: series 1 has one reading at 05:00 without a value, series 2 has none.
+    day = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    five = day + dt.timedelta(hours=5)
+    tables = {
+        "zones": ([("Z", 0)], "zone_code string, utc_offset_minutes int"),
+        "market_series": ([(1, "Z"), (2, "Z")], "series_id long, zone_code string"),
+        "load_feed": ([(1, day, "05:00", 1.0), (1, five, "05:00", None), (2, day, "05:00", 2.0), (2, None, "01:00", 3.0)],
+                      "series_id long, date timestamp, time string, consumption double"),
+        "generation_feed": ([(1, day, "5", 1.0), (1, five, "5", None), (2, day, "5", 2.0), (2, day, "0", None)],
+                            "series_id long, date timestamp, hour string, total double"),
+    }
+    for name, (rows, schema) in tables.items():
+        table = spark.createDataFrame(rows, schema)
+        if name == "generation_feed":
+            table = table.selectExpr("*", *[f"cast(null as double) {c}" for c in feeds.GENERATION_SOURCES])
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    want = [(1, dt.datetime(2024, 5, 1), 1.0), (2, dt.datetime(2024, 5, 1, 5), 2.0)]
+    for job in (feeds.clean_load_feed, feeds.clean_generation_feed):
+        assert sorted(tuple(r)[:3] for r in job(spark, str(tmp_path)).collect()) == want

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from hourcast.plans import matrices as mx
+from hourcast.plans.feeds import clean_price_feed
 from tests.conftest import duck
 from tests.frames import assert_matches
 
@@ -22,8 +23,11 @@ def test_price_matrix_has_all_price_features_and_one_latest_row(spark, sf_dir):
     names = mx.price_feature_columns()
     assert len(names) == len(set(names)) and set(names) <= set(m.columns)
     assert m.count() > 0
-    nulls = m.select([F.count_if(F.col(c).isNull()).alias(c) for c in mx.own_price_features() + ["target"]]).collect()[0]
-    assert all(v == 0 for v in nulls)
+    # Rows need 336 earlier prices and 24 later ones, nothing else.
+    clean = clean_price_feed(spark, sf_dir).groupBy("series_id").count()
+    want = {r.series_id: r["count"] - 360 for r in clean.collect() if r["count"] > 360}
+    assert {r.series_id: r["count"] for r in m.groupBy("series_id").count().collect()} == want
+    assert m.filter("target IS NULL OR lag_336 IS NULL").count() == 0
     latest = mx.price_matrix(spark, sf_dir, "inference_latest")
     assert latest.groupBy("series_id").count().filter("count > 1").count() == 0
 
@@ -36,7 +40,7 @@ def test_gaps_in_other_feeds_keep_their_rows_and_stay_missing(spark):
         price.alias("priceeur"), F.col("id"), *[price.alias(c) for c in mx.EXOGENOUS_COLUMNS if c not in ("smf_smf", "gen_sun")],
         F.when(~F.col("id").between(400, 429), price).alias("smf_smf"), F.lit(None).cast("double").alias("gen_sun"))
     bounds = spark.createDataFrame([(1, 0.0, 100.0)], "series_id long, q_low double, q_high double")
-    feats = mx.complete_price_features(rows.drop("id"), bounds, with_target=False)
+    feats = mx.with_look_back(rows.drop("id"), bounds, with_target=False)
     found = feats.orderBy("date").select("smf_smf", "smf_smf_lag_24", "gen_sun", "gen_sun_lag_1").toPandas()
     assert len(found) == 600 - 336
     at = 400 - 336

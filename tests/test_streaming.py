@@ -8,8 +8,10 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hourcast.operators import models as md
 from hourcast.operators.clean import series_offsets
 from hourcast.plans.feeds import CLEAN_PRICE_FEED_SQL
+from hourcast.sources.store import read_table_parts
 from hourcast.streaming import clean_feed
 from tests.conftest import duck
 from tests.frames import assert_matches
@@ -60,14 +62,25 @@ def test_forecast_stream_scores_every_series_and_writes_its_outputs(spark, small
     from hourcast.streaming import forecast
 
     work = tempfile.mkdtemp(prefix="forecast-", dir="/tmp")
-    _, models, version = jobs.price_models(spark, small_dir, TreeParams(n_trees=5))
+    saved = jobs.price_models(spark, small_dir, TreeParams(n_trees=5))
     folder = small_dir.rstrip("/")
-    q = forecast.start_forecast_stream(spark, small_dir, folder, work, glob="price_feed.parquet", models=models,
-                                       version=version)
+    q = forecast.start_forecast_stream(spark, small_dir, folder, work, glob="price_feed.parquet", saved=saved)
     q.awaitTermination()
-    store = spark.read.parquet(f"{work}/predictions")
-    latest = store.filter((F.col("prediction_type") == "latest") & (F.col("model_version") == version))
-    assert latest.select("series_id").distinct().count() == models.count()
+    latest = read_table_parts(spark, f"{work}/predictions").filter(
+        (F.col("prediction_type") == "latest") & (F.col("model_version") == saved.version))
+    assert latest.select("series_id").distinct().count() == saved.models.count()
+    # The same forecasts as scoring the stored feed in one go.
+    rows = jobs.price_matrix(spark, small_dir, "inference_latest", saved.bounds)
+    want = {r.series_id: r.y_pred for r in md.score_models(rows, saved.models, ["series_id"]).collect()}
+    got = {r.series_id: r.y_pred for r in latest.collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in got)
     assert latest.groupBy("series_id", "forecast_time").count().filter(F.col("count") > 1).count() == 0
     for part in ("signals", "settlement", "evaluation", "clean"):
-        assert spark.read.parquet(f"{work}/{part}").count() > 0
+        assert read_table_parts(spark, f"{work}/{part}").count() > 0
+
+
+def test_a_feed_stored_as_a_folder_is_streamed(spark, small_dir, tmp_path):
+    for name in ("market_series", "zones"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    spark.read.parquet(f"{small_dir}/price_feed.parquet").repartition(3).write.parquet(f"{tmp_path}/price_feed.parquet")
+    assert_matches(clean_feed.stream_clean_feed(spark, str(tmp_path)), duck(small_dir), CLEAN_PRICE_FEED_SQL, key=["series_id", "date"])
