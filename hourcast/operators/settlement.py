@@ -19,13 +19,16 @@ DEFAULT_MULTIPLIER = 1.00
 
 def attach_prices(signals: DataFrame, market: DataFrame, smf: DataFrame, keys: Sequence[str],
                   use_pred_as_ptf_fallback: bool = True, smf_from_ptf_multiplier: float = 1.0) -> DataFrame:
-    """Realised ptf (else the prediction) and smf (else ptf times a multiplier); a remaining NULL is an error."""
+    """Realised ptf (else the prediction) and smf (else ptf times a multiplier); a remaining NULL is an error.
+
+    `is_priced` tells whether the market has the hour.
+    """
     joined = signals.join(market.select(*keys, F.col("date").alias("forecast_time"), F.col("ptf").alias("_ptf")),
                           [*keys, "forecast_time"], "left")
     joined = joined.join(smf.select(*keys, F.col("date").alias("forecast_time"), F.col("smf").alias("_smf")),
                          [*keys, "forecast_time"], "left")
     ptf = F.coalesce(F.col("_ptf"), F.col("y_pred")) if use_pred_as_ptf_fallback else F.col("_ptf")
-    out = joined.withColumn("ptf", ptf).withColumn("smf", F.coalesce(F.col("_smf"), F.col("ptf") * smf_from_ptf_multiplier))
+    out = joined.withColumn("is_priced", F.col("_ptf").isNotNull()).withColumn("ptf", ptf).withColumn("smf", F.coalesce(F.col("_smf"), F.col("ptf") * smf_from_ptf_multiplier))
     guard = F.when(F.col("ptf").isNull() | F.col("smf").isNull(), F.raise_error(F.lit("settlement price missing after fallbacks")))
     return out.withColumn("ptf", F.coalesce(guard.cast("double"), F.col("ptf"))).drop("_ptf", "_smf")
 

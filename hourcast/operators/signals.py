@@ -27,18 +27,26 @@ SIGNALS = tuple(SIGNAL_NOTES)
 RISK_LABELS = ("low_risk", "medium_risk", "high_risk")
 
 
+def usable_forecasts(history: DataFrame) -> DataFrame:
+    return history.filter(F.col("forecast_time").isNotNull() & F.col("y_pred").isNotNull())
+
+
 def newest_forecasts(history: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
     """Per forecast hour the newest usable prediction across versions and run types.
 
     Ties on created_at go to the greatest model_version, then prediction_type
     (then run_id and value, so the choice never depends on input order).
     """
-    rows = history.filter(F.col("forecast_time").isNotNull() & F.col("y_pred").isNotNull())
-    return keep_best(rows, [*keys, "forecast_time"],
+    return keep_best(usable_forecasts(history), [*keys, "forecast_time"],
                      ["created_at", "model_version", "prediction_type", "run_id", "y_pred"],
                      ["y_pred", "model_version", "prediction_type", "created_at"])
 
 
+def last_days(df: DataFrame, keys: Sequence[str], time: str = "forecast_time") -> DataFrame:
+    """The calendar day of each key's greatest time."""
+    return df.groupBy(*keys).agg(F.to_date(F.max(time)).alias("last_day"))
+
+
 def select_horizon(df: DataFrame, keys: Sequence[str], mode: str = "latest_day", start=None, end=None,
                    time: str = "forecast_time") -> DataFrame:
     """`all`; `range` (both bounds, inclusive); `latest_day`: the calendar day of each key's greatest time."""
@@ -49,8 +57,11 @@ def select_horizon(df: DataFrame, keys: Sequence[str], mode: str = "latest_day",
             raise ValueError("a range horizon needs both start and end")
         return df.filter(F.col(time).between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")))
     if mode == "latest_day":
-        last_day = F.to_date(F.max(time).over(Window.partitionBy(*keys)))
-        return df.withColumn("_day", last_day).filter(F.to_date(time) == F.col("_day")).drop("_day")
+        last = last_days(df, keys, time)
+        earliest = last.agg(F.min("last_day")).first()[0]
+        if earliest is not None:  # a plain bound, so that the scan skips older files and row groups
+            df = df.filter(F.col(time) >= F.lit(earliest).cast("timestamp_ntz"))
+        return df.join(last, list(keys)).filter(F.to_date(time) == F.col("last_day")).select(*df.columns)
     raise ValueError(f"unknown horizon mode: {mode}")
 
 

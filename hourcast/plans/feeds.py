@@ -12,6 +12,8 @@ zone's offset.  Cleaning keeps one row per (series, local hour):
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +38,21 @@ def offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_offsets(read_table(spark, data_dir, "market_series"), read_table(spark, data_dir, "zones"))
 
 
-def _localized(spark: SparkSession, data_dir: str, table: str, by_series: bool) -> DataFrame:
-    feed = with_local_time(read_table(spark, data_dir, table), offsets(spark, data_dir))
+def _localized(spark: SparkSession, data_dir: str, table: str, by_series: bool, span: tuple | None = None) -> DataFrame:
+    """A feed at local time.  `span` (first and last local day) bounds the scan; a day more on each side covers all offsets."""
+    raw = read_table(spark, data_dir, table)
+    if span is not None:
+        first, last = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) + dt.timedelta(days=by) for day, by in zip(span, (-1, 2)))
+        raw = raw.filter(F.col("date").between(F.lit(first), F.lit(last)))
+    feed = with_local_time(raw, offsets(spark, data_dir))
     # Hash-partitioning by series alone satisfies both the (series, hour) dedupe
     # and a later per-series window, so the feed is shuffled once.
     return feed.repartition("series_id") if by_series else feed
 
 
-def clean_price(spark: SparkSession, data_dir: str, by_series: bool = False) -> DataFrame:
+def clean_price(spark: SparkSession, data_dir: str, by_series: bool = False, span: tuple | None = None) -> DataFrame:
     """One price per (series_id, local hour): largest valid price, then greatest row_id."""
-    feed = _localized(spark, data_dir, "price_feed", by_series)
+    feed = _localized(spark, data_dir, "price_feed", by_series, span)
     feed = feed.filter(F.col("date").isNotNull() & is_valid_number("price")).select(
         "series_id",
         "date",
@@ -57,9 +64,9 @@ def clean_price(spark: SparkSession, data_dir: str, by_series: bool = False) ->
     return keep_best(feed, ["series_id", "date"], ["ptf", "row_id"], ["ptf", "priceusd", "priceeur"])
 
 
-def clean_smf(spark: SparkSession, data_dir: str, by_series: bool = False) -> DataFrame:
+def clean_smf(spark: SparkSession, data_dir: str, by_series: bool = False, span: tuple | None = None) -> DataFrame:
     """One system marginal price per (series_id, local hour): the largest valid value."""
-    feed = _localized(spark, data_dir, "smf_feed", by_series)
+    feed = _localized(spark, data_dir, "smf_feed", by_series, span)
     feed = feed.filter(F.col("date").isNotNull() & is_valid_number("systemMarginalPrice"))
     return feed.groupBy("series_id", "date").agg(F.max("systemMarginalPrice").alias("smf"))
 
@@ -73,11 +80,16 @@ def clean_load(spark: SparkSession, data_dir: str, by_series: bool = False) -> D
     return feed.groupBy("series_id", "date").agg(F.max("consumption").alias("consumption"))
 
 
-def clean_generation(spark: SparkSession, data_dir: str, by_series: bool = False) -> DataFrame:
-    """One generation row per (series_id, hour): the whole row with the largest total."""
+def clean_generation(spark: SparkSession, data_dir: str, by_series: bool = False, span: tuple | None = None) -> DataFrame:
+    """One generation row per (series_id, hour): the whole row with the largest total.
+
+    How a series writes its hours is judged on all of its rows, whatever `span` (first and last day) asks for.
+    """
     feed = _localized(spark, data_dir, "generation_feed", by_series)
     feed = time_from_hour_text(feed, ["series_id"], "date", "hour")
     feed = feed.filter(F.col("date").isNotNull() & is_valid_number("total"))
+    if span is not None:
+        feed = feed.filter(F.to_date("date").between(*span))
     feed = feed.select(
         "series_id", "date", F.col("total").alias("generation"), *[nan_to_null(c).alias(c) for c in GENERATION_SOURCES]
     )

@@ -18,9 +18,11 @@ from hourcast.plans.feeds import (
     CLEAN_PRICE_CTE,
     CLEAN_SMF_CTE,
     clean_generation,
+    clean_price,
     clean_smf,
-    market_table,
 )
+from hourcast.sources import store
+from hourcast.sources.registry import new_folder
 from hourcast.sources.tables import read_table
 
 KEYS = ["series_id"]
@@ -43,9 +45,17 @@ SETTLEMENT_COLUMNS = ["series_id", "forecast_time", "decision_signal", "risk_lab
 def horizon(spark: SparkSession, data_dir: str, mode: str = "latest_day", start=None, end=None,
             history: DataFrame | None = None) -> DataFrame:
     stored = read_table(spark, data_dir, "prediction_history") if history is None else history
-    newest = sg.newest_forecasts(stored, KEYS)
-    # One shuffle by series: the horizon filter and every signal window share it.
-    return sg.select_horizon(newest.repartition(*KEYS), KEYS, mode, start, end)
+    # The horizon is chosen first, so that only its rows are deduplicated.
+    chosen = sg.select_horizon(sg.usable_forecasts(stored), KEYS, mode, start, end)
+    # One shuffle by series for every signal window.
+    return sg.newest_forecasts(chosen, KEYS).repartition(*KEYS)
+
+
+def horizon_span(spark: SparkSession, data_dir: str, history: DataFrame | None = None) -> tuple | None:
+    """First and last day of all series' horizons; None without forecasts."""
+    stored = read_table(spark, data_dir, "prediction_history") if history is None else history
+    days = sg.last_days(sg.usable_forecasts(stored), KEYS).agg(F.min("last_day"), F.max("last_day")).first()
+    return None if days[0] is None else tuple(days)
 
 
 def signals(spark: SparkSession, data_dir: str, mode: str = "latest_day", start=None, end=None,
@@ -77,17 +87,43 @@ def top_signal_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.top_hours(signals(spark, data_dir), KEYS)
 
 
-def settlement(spark: SparkSession, data_dir: str, min_bid: float = 0.0, history: DataFrame | None = None,
-               prices: DataFrame | None = None) -> DataFrame:
-    """Settled signal hours; `prices` are clean prices to settle against, by default those of the stored feed."""
-    sig = signals(spark, data_dir, history=history)
+def settle_signals(spark: SparkSession, data_dir: str, sig: DataFrame, span: tuple | None, min_bid: float = 0.0,
+                   prices: DataFrame | None = None) -> DataFrame:
+    """Signal hours with the base bid and the signal's bid settled; only the days of `span` of the feeds are cleaned."""
     base = read_table(spark, data_dir, "market_series").select("series_id", F.col("base_mwh").alias("_base"))
-    smf = clean_smf(spark, data_dir)
-    market = market_table(spark, data_dir) if prices is None else prices.join(smf, ["series_id", "date"])
+    smf = clean_smf(spark, data_dir, span=span)
+    market = (clean_price(spark, data_dir, span=span) if prices is None else prices).join(smf, ["series_id", "date"])
     priced = st.attach_prices(sig.join(base, KEYS), market, smf, KEYS)
-    gen = st.attach_generation(priced, clean_generation(spark, data_dir), KEYS, F.col("_base"))
+    gen = st.attach_generation(priced, clean_generation(spark, data_dir, span=span), KEYS, F.col("_base"))
     bids = st.strategy_bids(gen, F.col("_base"), min_bid)
-    return st.compare(st.settle(st.settle(bids, "baseline"), "strategy")).select(*SETTLEMENT_COLUMNS)
+    return st.compare(st.settle(st.settle(bids, "baseline"), "strategy"))
+
+
+def settlement(spark: SparkSession, data_dir: str, min_bid: float = 0.0, history: DataFrame | None = None,
+               prices: DataFrame | None = None) -> DataFrame:
+    """Settled hours of the latest signals; `prices` are clean prices to settle against, by default the stored feed's."""
+    sig, span = signals(spark, data_dir, history=history), horizon_span(spark, data_dir, history)
+    return settle_signals(spark, data_dir, sig, span, min_bid, prices).select(*SETTLEMENT_COLUMNS)
+
+
+def replay_bidding(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """What following the signals would have earned on each day of the forecast history.
+
+    Every day is a horizon of its own.  The signals and settled hours of all days go to `{folder}/signals` and
+    `{folder}/settled`, by default in a new folder.  Returns a row per series and day.
+    """
+    folder = folder or new_folder(spark, "replay")
+    newest = sg.newest_forecasts(read_table(spark, data_dir, "prediction_history"), KEYS)
+    by_day = [*KEYS, "day"]
+    sig = sg.decision_signals(newest.withColumn("day", F.to_date("forecast_time")).repartition(*KEYS), by_day)
+    store.replace_table(sig.select("day", *SIGNAL_COLUMNS), f"{folder}/signals")
+    sig = store.read_table_parts(spark, f"{folder}/signals")
+    store.replace_table(settle_signals(spark, data_dir, sig, None).select("day", "is_priced", *SETTLEMENT_COLUMNS), f"{folder}/settled")
+    return store.read_table_parts(spark, f"{folder}/settled").groupBy(*by_day).agg(
+        F.count("*").alias("hours"), F.count_if("is_priced").alias("priced_hours"),
+        F.sum("baseline_total_revenue").alias("baseline_revenue"), F.sum("strategy_total_revenue").alias("strategy_revenue"),
+        F.round(F.sum("delta_total_revenue"), 6).alias("gain"), F.sum("baseline_abs_imbalance_mwh").alias("baseline_abs_imbalance"),
+        F.sum("strategy_abs_imbalance_mwh").alias("strategy_abs_imbalance"))
 
 
 def settlement_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 import datetime as dt
+import json
+import shutil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hourcast.operators import settlement as st
 from hourcast.operators import signals as sg
 from hourcast.plans import signals as s
+from hourcast.plans.feeds import market_table
 from tests.conftest import duck
 from tests.frames import assert_matches
 
@@ -66,3 +70,40 @@ def test_settlement_example(spark):
     assert out.baseline_total_revenue == pytest.approx(218000)
     assert out.strategy_total_revenue == pytest.approx(222000)
     assert out.delta_total_revenue == pytest.approx((120 - 100) * (2000 - 1800))
+
+
+def test_replayed_days_stand_alone_and_end_with_the_latest_backtest(spark, small_dir, tmp_path):
+    days = s.replay_bidding(spark, small_dir).toPandas().set_index(["series_id", "day"])
+    latest = s.backtest_summary(spark, small_dir).toPandas()
+    for r in latest.itertuples():
+        day = days.loc[(r.series_id, r.last_forecast_time.date())]
+        assert day.hours == r.rows and day.gain == pytest.approx(r.gain, abs=1e-5)
+        assert day.baseline_abs_imbalance == pytest.approx(r.baseline_abs_imbalance)
+    history = spark.read.parquet(f"{small_dir}/prediction_history.parquet").filter("forecast_time is not null and y_pred is not null")
+    assert len(days) == history.selectExpr("series_id", "to_date(forecast_time)").distinct().count()
+    hours = sg.newest_forecasts(history).select("series_id", F.col("forecast_time").alias("date"))
+    assert days.priced_hours.sum() == hours.join(market_table(spark, small_dir), ["series_id", "date"]).count()
+    gone = days.index[len(days) // 2][1]
+    for name in ("price_feed", "smf_feed", "generation_feed", "market_series", "zones"):
+        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+    history.filter(F.to_date("forecast_time") != F.lit(gone)).write.parquet(f"{tmp_path}/prediction_history.parquet")
+    rest = s.replay_bidding(spark, str(tmp_path)).toPandas().set_index(["series_id", "day"]).sort_index()
+    want = days[days.index.get_level_values("day") != gone].sort_index()
+    assert rest.index.equals(want.index) and np.allclose(rest.astype(float), want.astype(float))
+
+
+def test_summary_documents_read_back(spark, small_dir, tmp_path):
+    from hourcast.plans import documents
+
+    bodies = documents.publish_summaries(spark, small_dir, str(tmp_path)).collect()
+    assert {b.document for b in bodies} == set(documents.DOCUMENTS)
+    totals = {r.series_id: r for r in s.backtest_summary(spark, small_dir).collect()}
+    stored = {r.series_id: r for r in spark.read.json(f"{tmp_path}/settlement-documents").collect()}
+    assert stored.keys() == totals.keys()
+    for i, r in stored.items():
+        assert r.totals.gain == pytest.approx(totals[i].gain) and [h["rank"] for h in r.hours["best"]] == [1, 2, 3, 4, 5]
+    signal = json.loads(next(b.body for b in bodies if b.document == "signals"))
+    assert sum(signal["signals"].values()) == sum(signal["risks"].values()) == signal["hours"]
+    assert signal["top_hours"]["risk"][0]["rank"] == 1
+    errors = json.loads(next(b.body for b in bodies if b.document == "evaluation"))
+    assert sum(m["n"] for m in errors["models"]) == errors["overall"]["n"]
