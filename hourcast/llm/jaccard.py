@@ -240,9 +240,8 @@ def exact_links(docs: DataFrame, families: DataFrame, width: int, percent: int,
     return sets.groupBy("family", "i", "j").applyInPandas(compare, "a long, b long")
 
 
-def _grouped(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The documents' shingle sets, and for each distinct set its group and its first document, null ids last."""
-    sets = materialize(shingle_sets(docs, width, percent))
+def _grouped(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each distinct set of the documents' shingle sets, its group and its first document, null ids last."""
     own = sets.filter("n > 0").groupBy("digest").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"), F.first("n").alias("n"),
         F.first("bits").alias("bits"), F.first("leading").alias("leading"))
@@ -251,7 +250,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, Data
     families = own.join(near, F.col("digest") == F.col("node")).select(
         F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"), "digest", F.col("component").alias("family"))
     linked = components(exact_links(docs, families, width, percent))
-    return sets, own.select("digest", "first").join(linked, F.col("digest") == F.col("node"), "left").select(
+    return own.select("digest", "first").join(linked, F.col("digest") == F.col("node"), "left").select(
         "digest", "first", F.coalesce("component", "digest").alias("group"))
 
 
@@ -266,7 +265,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     that repeat an id are documents of their own; null ids name a group only if it has
     no others.
     """
-    sets, grouped = _grouped(docs, width, percent)
+    sets = materialize(shingle_sets(docs, width, percent))
+    grouped = _grouped(docs, sets, width, percent)
     names = grouped.groupBy("group").agg(F.min("first.doc_id").alias("component_id"))
     named = grouped.join(names, "group").select("digest", "component_id")
     result = sets.select("doc_id", "digest", "n").join(named, "digest", "left")
@@ -280,7 +280,8 @@ def first_of_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Rows that repeat id and text are in one group, so one of them stays.  Rows
     without words are in no group and all stay.
     """
-    _, grouped = _grouped(docs, width, percent)
+    # The sets are read once here, so they needn't be stored.
+    grouped = _grouped(docs, shingle_sets(docs, width, percent), width, percent)
     first = grouped.groupBy("group").agg(F.min("first").alias("first")).select(
         F.struct("first.doc_id", "first.text_key").alias("_row"))
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
