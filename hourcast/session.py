@@ -54,5 +54,9 @@ def materialize(df):
     folder = checkpoint_dir(spark)
     if folder:
         spark.sparkContext.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        stored = df.checkpoint(eager=True)
+        # Spark removes the shuffle files of finished steps once the driver has collected their plans.  A long job of
+        # many steps would otherwise keep them all on the workers' disks.
+        spark.sparkContext._jvm.java.lang.System.gc()
+        return stored
     return df.persist()
