@@ -28,7 +28,7 @@ from hourcast.sources.tables import read_table
 _FILED = 32  # bytes of the buckets under which suffixes are filed
 _COMMON = np.uint64(1 << 63)
 _NO_ID = np.iinfo(np.int64).min  # a missing id is the smallest
-_OPEN_BYTES = 1 << 23  # of opened runs that are sorted together
+_OPEN_BYTES = 1 << 21  # of opened runs that are sorted together
 
 
 def bucket_ids(data: np.ndarray, length: int) -> np.ndarray:
