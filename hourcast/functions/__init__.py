@@ -4,24 +4,24 @@ from hourcast.functions.columns import (
     EPS,
     clip,
     flag,
-    full_window,
     is_valid_number,
     local_wall_clock,
     nan_to_null,
     ordered,
-    past_rows,
+    rolling,
     safe_ratio,
+    with_rolling,
 )
 
 __all__ = [
     "EPS",
     "clip",
     "flag",
-    "full_window",
     "is_valid_number",
     "local_wall_clock",
     "nan_to_null",
     "ordered",
-    "past_rows",
+    "rolling",
     "safe_ratio",
+    "with_rolling",
 ]

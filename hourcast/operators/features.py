@@ -3,8 +3,9 @@
 Offsets count rows, not hours: `x[t-k]` is the value k rows earlier in the same
 key, so a gap makes a lag reach further back.  Rolling statistics exclude the
 current row, use the sample standard deviation and are NULL unless all n values
-are present.  All features of one key share a single window specification, so
-one `select` gives one shuffle and one sort per key.
+are present; `with_rolling` must have added them before the features that use them.
+All features of one key share a single window specification, so they need one
+shuffle and one sort per key.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import EPS, above_mean, flag, full_window, rolling_mean, rolling_std
+from hourcast.functions.columns import EPS, above_mean, flag, rolling
 
 PRICE_LAGS = (1, 3, 24, 48, 72, 168, 336)
 ROLLING_WINDOWS = (24, 168)
@@ -52,10 +53,9 @@ def lag_columns(x: str, w: WindowSpec, lags: Sequence[int], prefix: str = "") ->
     return {f"{prefix}lag_{k}": F.lag(x, k).over(w) for k in lags}
 
 
-def rolling_columns(x: str, w: WindowSpec, windows: Sequence[int], prefix: str = "",
-                    stats: Sequence[str] = ("mean", "std", "min", "max"), include_current: bool = False) -> dict[str, Column]:
-    fns = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
-    return {f"{prefix}rolling_{s}_{n}": full_window(fns[s], x, w, n, include_current) for n in windows for s in stats}
+def rolling_columns(x: str, windows: Sequence[int], prefix: str = "",
+                    stats: Sequence[str] = ("mean", "std", "min", "max")) -> dict[str, Column]:
+    return {f"{prefix}rolling_{s}_{n}": rolling(x, s, n) for n in windows for s in stats}
 
 
 def diff_columns(x: str, w: WindowSpec, steps: Sequence[int], prefix: str = "", shift: int = 1) -> dict[str, Column]:
@@ -75,7 +75,7 @@ def regime_columns(x: str, w: WindowSpec, windows: Sequence[int] = ROLLING_WINDO
     for n in windows:
         out[f"{prefix}above_mean_{n}"] = above_mean(x, w, n)
     if 24 in windows:
-        m24, s24 = rolling_mean(x, w, 24), rolling_std(x, w, 24)
+        m24, s24 = rolling(x, "mean", 24), rolling(x, "std", 24)
         out[f"{prefix}zscore_24"] = F.try_divide(p1 - m24, s24 + EPS)
     return out
 
@@ -84,7 +84,7 @@ def jump_columns(x: str, w: WindowSpec, windows: Sequence[int], factor: float, p
     """1 when abs(x[t-1] - x[t-2]) exceeds factor times the trailing sample deviation."""
     p1, p2 = F.lag(x, 1).over(w), F.lag(x, 2).over(w)
     return {
-        f"{prefix}{name}_{n}": flag(F.abs(p1 - p2) > factor * rolling_std(x, w, n)) for n in windows
+        f"{prefix}{name}_{n}": flag(F.abs(p1 - p2) > factor * rolling(x, "std", n)) for n in windows
     }
 
 

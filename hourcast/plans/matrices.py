@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import above_mean, clip, rolling_mean, rolling_std
+from hourcast.functions.columns import above_mean, clip, rolling, with_rolling
 from hourcast.operators.clean import GENERATION_SOURCES, WEATHER_VARIABLES, clean_region
 from hourcast.operators.features import (
     PRICE_LAGS,
@@ -73,14 +73,14 @@ def driver_features(long: DataFrame, with_target: bool = True, horizon: int = 24
     w = series_window(LONG_KEYS, "date")
     feats = {}
     feats.update(lag_columns("x", w, SERIES_LAGS))
-    feats.update(rolling_columns("x", w, ROLLING_WINDOWS))
+    feats.update(rolling_columns("x", ROLLING_WINDOWS))
     feats.update(diff_columns("x", w, (1, 24)))
     feats.update(ratio_columns("x", w, ROLLING_WINDOWS))
     cols = [*LONG_KEYS, "date", *[c.alias(n) for n, c in calendar_columns().items()], "x",
             *[feats[n].alias(n) for n in SERIES_FEATURES]]
     if with_target:
         cols.append(F.lead("x", horizon).over(w).alias("y"))
-    return long.repartition(*LONG_KEYS).select(*cols)
+    return with_rolling(long.repartition(*LONG_KEYS), w, ["x"]).select(*cols)
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -191,13 +191,13 @@ def exogenous_features(inputs: DataFrame) -> DataFrame:
     w = series_window(EXOGENOUS_KEYS, "date")
     f: dict[str, Column] = {}
     f.update(lag_columns("x", w, (1, 24, 168)))
-    f.update(rolling_columns("x", w, ROLLING_WINDOWS, "", ("mean", "std")))
+    f.update(rolling_columns("x", ROLLING_WINDOWS, "", ("mean", "std")))
     f.update(diff_columns("x", w, (1, 24, 168)))
     f.update(ratio_columns("x", w, ROLLING_WINDOWS))
     for n in ROLLING_WINDOWS:
         f[f"above_mean_{n}"] = above_mean("x", w, n)
     f.update(jump_columns("x", w, ROLLING_WINDOWS, 2.5))
-    feats = long.select("series_id", "column", "date", "x", *[c.alias(n) for n, c in f.items()])
+    feats = with_rolling(long, w, ["x"], ("mean", "std", "min")).select("series_id", "column", "date", "x", *[c.alias(n) for n, c in f.items()])
     wanted = set(price_feature_columns())
     pivots = [F.max(F.when(F.col("column") == c, F.col(name))).alias(_exogenous_name(c, name))
               for c in EXOGENOUS_COLUMNS for name in ["x", *f] if _exogenous_name(c, name) in wanted]
@@ -209,17 +209,18 @@ def price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool = Tru
     w = series_window(["series_id"], "date")
     own = inputs.select("series_id", "date", "ptf", "priceusd", "priceeur").join(bounds, "series_id", "left")
     own = own.repartition("series_id").withColumn("ptf_clipped", clip(F.col("ptf"), F.col("q_low"), F.col("q_high")))
+    own = with_rolling(own, w, ["ptf", "ptf_clipped"])
     f: dict[str, Column] = {}
     f.update(calendar_columns())
     f["ptf_usd_ratio"] = F.when(F.col("priceusd") != 0, F.try_divide(F.col("ptf"), F.col("priceusd")))
     f["ptf_eur_ratio"] = F.when(F.col("priceeur") != 0, F.try_divide(F.col("ptf"), F.col("priceeur")))
     f.update(lag_columns("ptf", w, PRICE_LAGS))
-    f.update(rolling_columns("ptf", w, ROLLING_WINDOWS))
+    f.update(rolling_columns("ptf", ROLLING_WINDOWS))
     f.update(diff_columns("ptf", w, (1, 24, 168)))
     f.update({f"lag_{k}_clipped": F.lag("ptf_clipped", k).over(w) for k in (24, 168)})
     for n in ROLLING_WINDOWS:
-        f[f"rolling_mean_{n}_clipped"] = rolling_mean("ptf_clipped", w, n)
-        f[f"rolling_std_{n}_clipped"] = rolling_std("ptf_clipped", w, n)
+        f[f"rolling_mean_{n}_clipped"] = rolling("ptf_clipped", "mean", n)
+        f[f"rolling_std_{n}_clipped"] = rolling("ptf_clipped", "std", n)
     f.update(spike_columns("ptf", w, F.col("q_low"), F.col("q_high")))
     f.update(regime_columns("ptf", w))
     cols = ["series_id", "date", "ptf", *[c.alias(n) for n, c in f.items()]]

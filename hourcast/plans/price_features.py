@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import rolling_mean, rolling_std
+from hourcast.functions.columns import rolling, with_rolling
 from hourcast.operators.features import (
     PRICE_LAGS,
     ROLLING_WINDOWS,
@@ -47,9 +47,9 @@ def price_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     w = series_window(KEYS, "date")
-    cols = rolling_columns("x", w, ROLLING_WINDOWS)
+    cols = rolling_columns("x", ROLLING_WINDOWS)
     order = [f"rolling_{s}_{n}" for n in ROLLING_WINDOWS for s in ("mean", "std", "min", "max")]
-    return _prices(spark, data_dir).select("series_id", "date", *[cols[n].alias(n) for n in order])
+    return with_rolling(_prices(spark, data_dir), w, ["x"]).select("series_id", "date", *[cols[n].alias(n) for n in order])
 
 
 def fitting_rows(prices: DataFrame, ratios=(0.70, 0.15, 0.15)) -> DataFrame:
@@ -74,7 +74,8 @@ def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     w = series_window(KEYS, "date")
     cols = spike_columns("x", w, F.col("q_low"), F.col("q_high"))
     # Bounds are one row per series, joined before the window so both share the series partitioning.
-    return prices.join(bounds, KEYS, "left").select("series_id", "date", *[c.alias(n) for n, c in cols.items()])
+    bounded = with_rolling(prices.join(bounds, KEYS, "left"), w, ["x"], ("std",))
+    return bounded.select("series_id", "date", *[c.alias(n) for n, c in cols.items()])
 
 
 def regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cols.update(diff_columns("x", w, (1, 24, 168)))
     order = ["ptf_ratio_24", "ptf_ratio_168", "ptf_above_mean_24", "ptf_above_mean_168", "ptf_zscore_24",
              "diff_1", "diff_24", "diff_168"]
-    return _prices(spark, data_dir).select("series_id", "date", *[cols[n].alias(n) for n in order])
+    return with_rolling(_prices(spark, data_dir), w, ["x"], ("mean", "std", "min")).select("series_id", "date", *[cols[n].alias(n) for n in order])
 
 
 def chronological_split(spark: SparkSession, data_dir: str, ratios=(0.70, 0.15, 0.15)) -> DataFrame:
@@ -121,11 +122,8 @@ def naive_baseline(spark: SparkSession, data_dir: str, horizon: int = 24, lag: i
 
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     w = series_window(KEYS, "date")
-    cols = {}
-    for n in ROLLING_WINDOWS:
-        cols[f"mean_{n}"] = rolling_mean("x", w, n, include_current=True)
-        cols[f"std_{n}"] = rolling_std("x", w, n, include_current=True)
-    return _prices(spark, data_dir).select("series_id", "date", *[c.alias(n) for n, c in cols.items()])
+    cols = [rolling("x", s, n).alias(f"{s}_{n}") for n in ROLLING_WINDOWS for s in ("mean", "std")]
+    return with_rolling(_prices(spark, data_dir), w, ["x"], ("mean", "std"), include_current=True).select("series_id", "date", *cols)
 
 
 def recent_period(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:

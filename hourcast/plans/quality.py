@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.functions.columns import nan_to_null, rolling_mean
+from hourcast.functions.columns import nan_to_null, rolling, with_rolling
 from hourcast.operators import profile, quality
 from hourcast.operators.clean import WEATHER_VARIABLES, clean_region
 from hourcast.operators.features import series_window
@@ -114,9 +114,9 @@ def weather_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = []
     for v in WEATHER_VARIABLES:
         cols += [F.lag(v, k).over(w).alias(f"weather_{v}_lag_{k}") for k in (1, 24, 168)]
-        cols += [rolling_mean(v, w, n).alias(f"weather_{v}_rolling_mean_{n}") for n in (24, 168)]
+        cols += [rolling(v, "mean", n).alias(f"weather_{v}_rolling_mean_{n}") for n in (24, 168)]
     weather = clean_weather(spark, data_dir, by_region=True)
-    return weather.select("region", "timestamp", *cols)
+    return with_rolling(weather, w, WEATHER_VARIABLES, ("mean",)).select("region", "timestamp", *cols)
 
 
 # Chunk sizes of the incremental downloads, in days.

@@ -45,12 +45,14 @@ def test_approx_bounds_within_rank_error(spark, sf_dir):
 
 
 def test_flat_stretch_after_varied_prices_has_no_deviation(spark):
+    from hourcast.functions import with_rolling
     from hourcast.operators.features import regime_columns, rolling_columns, series_window
 
     rows = [(1, i, (i * 7919 % 10007) / 7.0) for i in range(20_000)] + [(1, i, 61.37) for i in range(20_000, 20_300)]
     w = series_window(["series_id"], "date")
-    cols = {**rolling_columns("x", w, (24, 168)), **regime_columns("x", w)}
-    out = spark.createDataFrame(rows, "series_id long, date long, x double").select("date", *[c.alias(n) for n, c in cols.items()])
+    cols = {**rolling_columns("x", (24, 168)), **regime_columns("x", w)}
+    prices = with_rolling(spark.createDataFrame(rows, "series_id long, date long, x double"), w, ["x"])
+    out = prices.select("date", *[c.alias(n) for n, c in cols.items()])
     flat = out.filter("date >= 20168").toPandas()
     assert len(flat) == 132
     assert (flat[["rolling_std_24", "rolling_std_168"]] == 0).all().all()
@@ -64,3 +66,19 @@ def test_constant_series_has_no_autocorrelation(spark, monkeypatch):
     out = pf.autocorrelation(spark, "").toPandas()
     assert out[out.series_id == 1]["acf"].isna().all()
     assert out[(out.series_id == 2) & (out.lag == 0)]["acf"].tolist() == [pytest.approx(1.0)]
+
+
+def test_week_statistics_match_a_plain_window(spark):
+    from hourcast.functions import with_rolling
+    from hourcast.operators.features import series_window
+
+    values = [None if i in (300, 301, 700) else 1e6 + (i * 7919 % 1009) / 7.0 for i in range(1200)]
+    prices = spark.createDataFrame([(1, i, v) for i, v in enumerate(values)], "series_id long, date long, x double")
+    for current in (False, True):
+        got = with_rolling(prices, series_window(["series_id"], "date"), ["x"], include_current=current).orderBy("date").toPandas()
+        x = got["x"] if current else got["x"].shift(1)
+        for n in (24, 168):
+            for stat in ("mean", "std", "min", "max"):
+                want = getattr(x.rolling(n), stat)()
+                assert (got[f"_x_{stat}_{n}"].isna() == want.isna()).all()
+                assert got[f"_x_{stat}_{n}"].dropna().tolist() == pytest.approx(want.dropna().tolist(), rel=1e-7)
