@@ -68,8 +68,8 @@ def _matrix(column, dim: int) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.float64).reshape(-1, dim)
 
 
-def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = 12, probes: int = 8, reach: int = 2000,
-            block: int = 4000, seed: int = 1) -> DataFrame:
+def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = 12, probes: int = 8, block: int = 4000,
+            seed: int = 1) -> DataFrame:
     """The `k` nearest rows found for every row of (vec_id, embedding) that meets the condition `is_query`.
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in
@@ -78,9 +78,9 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = 12, probes:
     non-finite components take no part; rows that repeat an id count once.
 
     Queries look into at least `probes` buckets of each table, and into more where
-    buckets are small, so that about `reach` rows are seen; a table smaller than
-    that is searched whole.  Buckets are dealt in blocks of about `block` rows, so
-    a bucket that many rows share is no single task's.  Each block returns a
+    those would hold fewer than `k` other rows on average, so that a table of up to
+    k + 1 rows gives all its candidates.  Buckets are dealt in blocks of about `block`
+    rows, so a bucket that many rows share is no single task's.  Each block returns a
     query's `k` best rows in it, among which are all of its `k` best overall.
     """
     sizes = vectors.groupBy(F.size("embedding").alias("dim")).count().filter("dim > 0")
@@ -91,7 +91,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, tables: int = 12, probes:
     dim, hasher = common["dim"], CrossPolytope(common["dim"], tables, seed)
     rows = materialize(_usable(vectors, dim).dropDuplicates(["vec_id"]))
     n, axes = rows.count(), 2 * hasher.size
-    probes = min(axes, max(probes, -(-reach * axes // max(1, n * tables))) if n > reach else axes)
+    probes = min(axes, max(probes, -(-(k + 1) * axes // max(1, n))))
 
     def index(batches):
         for batch in batches:
