@@ -3,7 +3,8 @@
 Paths of a host form a tree.  Digits are wildcards from the start; a segment
 that takes many values under one branch becomes a wildcard too.  Branches next
 to each other whose share of blocked pages cannot be told apart are merged.  A
-template is rejected when its smoothed share of blocked labelled pages is high.
+template is rejected when its smoothed share of blocked labelled pages is high;
+where a host has few labels, the same template on other hosts decides.
 """
 
 from __future__ import annotations
@@ -54,8 +55,9 @@ def template_purity(labelled: DataFrame, depth: int = 4, fan_out: int = 20, prio
     Returns host, shape (the path with digits as wildcards) and purity.  Templates
     have at most `depth` segments; deeper ones count with the last.  A segment
     with over `fan_out` values that hold few pages each becomes a wildcard.  Each
-    share is smoothed by `prior_pages` pages of which `prior` are blocked, so a
-    template without labels has purity `prior`.
+    share is smoothed by `prior_pages` pages that are blocked as often as the same
+    template on all hosts.  That share is smoothed in turn by as many pages of which
+    `prior` are blocked, so a template that no host has labels for has purity `prior`.
     """
     segments = F.split(F.col("shape"), "/")
     pages = labelled.select("host", path_shape(F.col("path")).alias("shape"), F.col("blocked").cast("int").alias("blocked"))
@@ -84,7 +86,10 @@ def template_purity(labelled: DataFrame, depth: int = 4, fan_out: int = 20, prio
         "host", "branch", "parent",
         F.when(alike, F.col("near")).otherwise(F.col("known")).alias("n"),
         F.when(alike, F.col("near_bad")).otherwise(F.col("bad")).alias("b"))
-    judged = judged.withColumn("purity", (F.col("b") + prior_pages * prior) / (F.col("n") + prior_pages))
+    everywhere = branches.groupBy("branch").agg(
+        ((F.sum("bad") + prior_pages * prior) / (F.sum("known") + prior_pages)).alias("usual"))
+    judged = judged.join(everywhere, "branch").withColumn(
+        "purity", (F.col("b") + prior_pages * F.col("usual")) / (F.col("n") + prior_pages)).drop("usual")
     return tree.join(judged, ["host", "parent", "branch"]).select("host", "shape", "purity", F.col("branch").alias("template"))
 
 

@@ -278,3 +278,14 @@ def test_nearest_among_many_equal_vectors_takes_the_smallest_ids(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
     got = neighbours.nearest(table, F.col("vec_id") == 5, k=7, block=100).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in got] == [(i, 30.0) for i in (0, 1, 2, 3, 4, 6, 7)]
+
+
+def test_template_blocked_on_one_host_is_blocked_on_hosts_without_rules(spark):
+    urls = [f"http://a.example.com/en/{i}" for i in range(40)] + [f"http://b.example.org/en/{i}" for i in range(5)]
+    urls += [f"http://b.example.org/about/{i}" for i in range(5)] + [None, "no url"]
+    got = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    verdicts = {r.page_id: (r.rule, r.verdict) for r in got}
+    assert len(got) == len(urls)
+    assert {verdicts[i] for i in range(40)} == {("example.com/en/", "block")}
+    assert {verdicts[i] for i in range(40, 45)} == {(None, "block")}
+    assert {verdicts[i] for i in range(45, 52)} == {(None, "allow")}
