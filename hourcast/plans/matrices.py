@@ -2,7 +2,7 @@
 
 Driver series (consumption, system marginal price, generation by source) are
 kept long: one row per (series, target column, hour), so each column is its own
-window partition and a new source column needs no new code.  Null values stay
+group and a new source column needs no new code.  Null values stay
 in place, so row offsets are the same as in a wide table.
 
 The price matrix is wide, one row per series and hour, joining clean prices
@@ -13,29 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hourcast.functions.columns import above_mean, clip, rolling, with_rolling
+from hourcast.functions.columns import EPS
+from hourcast.operators import arrays as ar
 from hourcast.operators.clean import GENERATION_SOURCES, WEATHER_VARIABLES, clean_region
-from hourcast.operators.features import (
-    PRICE_LAGS,
-    ROLLING_WINDOWS,
-    SERIES_LAGS,
-    calendar_columns,
-    diff_columns,
-    jump_columns,
-    lag_columns,
-    quantile_bounds,
-    ratio_columns,
-    regime_columns,
-    rolling_columns,
-    series_window,
-    spike_columns,
-)
+from hourcast.operators.features import FORECAST_HORIZON, PRICE_LAGS, ROLLING_WINDOWS, SERIES_LAGS, by_key, quantile_bounds
 from hourcast.plans.feeds import CLEAN_LOAD_CTE, LOCAL_OFFSETS_SQL, clean_generation, clean_load, clean_price, clean_smf, clean_weather
 from hourcast.plans.price_features import fitting_rows
-from hourcast.session import materialize
 from hourcast.sources.tables import read_table
 
 CALENDAR = ["hour", "day_of_week", "is_weekend", "hour_sin", "hour_cos", "dow_sin", "dow_cos"]
@@ -68,24 +57,21 @@ def driver_series(spark: SparkSession, data_dir: str, feeds: Sequence[str] = ("l
     return out
 
 
-def driver_features(long: DataFrame, with_target: bool = True, horizon: int = 24) -> DataFrame:
-    """Calendar fields and the 17 per-column features (lags, rolling stats, diffs, ratios), per (series, target)."""
-    w = series_window(LONG_KEYS, "date")
-    feats = {}
-    feats.update(lag_columns("x", w, SERIES_LAGS))
-    feats.update(rolling_columns("x", ROLLING_WINDOWS))
-    feats.update(diff_columns("x", w, (1, 24)))
-    feats.update(ratio_columns("x", w, ROLLING_WINDOWS))
-    cols = [*LONG_KEYS, "date", *[c.alias(n) for n, c in calendar_columns().items()], "x",
-            *[feats[n].alias(n) for n in SERIES_FEATURES]]
-    if with_target:
-        cols.append(F.lead("x", horizon).over(w).alias("y"))
-    return with_rolling(long.repartition(*LONG_KEYS), w, ["x"]).select(*cols)
+def driver_features(rows: pd.DataFrame) -> pd.DataFrame:
+    """Calendar fields, the 17 features and the value 24 rows later (`y`) of one driver's history (`date`, `x`)."""
+    rows = rows.sort_values("date", ignore_index=True)
+    x = rows["x"].to_numpy(float)
+    found = ar.calendar(rows["date"]) | {f"lag_{k}": ar.lag(x, k) for k in SERIES_LAGS}
+    found |= {f"rolling_{name}": v for name, v in ar.rolling(x).items()}
+    found |= ar.diffs(x, (1, 24)) | ar.ratios(x, ROLLING_WINDOWS) | {"y": ar.lag(x, -FORECAST_HORIZON)}
+    return pd.concat([rows, pd.DataFrame(found)], axis=1)
 
 
-def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows with every listed column present (one `dropna` predicate, cheap to optimise however wide)."""
-    return df.dropna(how="any", subset=list(cols))
+def feature_schema(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> T.StructType:
+    """Types of a feature table: keys and `date` as in df, whole calendar fields and flags, doubles."""
+    whole = lambda c: c in CALENDAR[:3] or "spike" in c or "jump" in c or "above_mean" in c
+    return T.StructType([df.schema[k] for k in [*keys, "date"]] + [
+        T.StructField(c, T.IntegerType() if whole(c) else T.DoubleType()) for c in columns])
 
 
 def driver_matrix(spark: SparkSession, data_dir: str, feeds=("load", "smf", "generation"), train: bool = True,
@@ -94,8 +80,14 @@ def driver_matrix(spark: SparkSession, data_dir: str, feeds=("load", "smf", "gen
 
     The current value `x` is no feature; rows without it are left out only if `current` asks for that.
     """
-    feats = driver_features(driver_series(spark, data_dir, feeds), with_target=train)
-    return complete_rows(feats, [*(["x"] if current else []), *SERIES_FEATURES, *(["y"] if train else [])])
+    long = driver_series(spark, data_dir, feeds)
+    columns = [*CALENDAR, "x", *SERIES_FEATURES, *(["y"] if train else [])]
+    needed = [*(["x"] if current else []), *SERIES_FEATURES, *(["y"] if train else [])]
+
+    def complete(rows: pd.DataFrame) -> pd.DataFrame:
+        return driver_features(rows).dropna(subset=needed)[[*LONG_KEYS, "date", *columns]]
+
+    return by_key(long, LONG_KEYS).groupBy(*LONG_KEYS).applyInPandas(complete, feature_schema(long, LONG_KEYS, columns))
 
 
 def load_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,79 +159,58 @@ def price_feature_columns() -> list[str]:
 
 
 EXOGENOUS_COLUMNS = (*WEATHER_COLUMNS, *DRIVER_COLUMNS)
-EXOGENOUS_KEYS = ["series_id", "column"]
 
 
-def _exogenous_name(column: str, feature: str) -> str:
-    if feature == "x":
-        return column
-    if column == "smf_smf" and feature.split("_")[0] in ("diff", "ratio", "above"):
-        return f"smf_{feature}"
-    return f"{column}_{feature}"
+def price_features(rows: pd.DataFrame) -> pd.DataFrame:
+    """All price features and the price 24 rows later (`target`) of one series' history.
 
-
-def exogenous_features(inputs: DataFrame) -> DataFrame:
-    """Features of every weather and driver column, computed long and pivoted back to one row per hour.
-
-    Each column becomes its own (series, column) window partition, so the
-    plan stays the same size however many exogenous columns there are.
-    Missing readings, and columns that a series never reports (e.g. no solar),
-    stay missing in the features that need them.
-    """
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in EXOGENOUS_COLUMNS])
-    long = inputs.select("series_id", "date", F.inline(entries)).repartition(*EXOGENOUS_KEYS)
-    w = series_window(EXOGENOUS_KEYS, "date")
-    f: dict[str, Column] = {}
-    f.update(lag_columns("x", w, (1, 24, 168)))
-    f.update(rolling_columns("x", ROLLING_WINDOWS, "", ("mean", "std")))
-    f.update(diff_columns("x", w, (1, 24, 168)))
-    f.update(ratio_columns("x", w, ROLLING_WINDOWS))
-    for n in ROLLING_WINDOWS:
-        f[f"above_mean_{n}"] = above_mean("x", w, n)
-    f.update(jump_columns("x", w, ROLLING_WINDOWS, 2.5))
-    feats = with_rolling(long, w, ["x"], ("mean", "std", "min")).select("series_id", "column", "date", "x", *[c.alias(n) for n, c in f.items()])
-    wanted = set(price_feature_columns())
-    pivots = [F.max(F.when(F.col("column") == c, F.col(name))).alias(_exogenous_name(c, name))
-              for c in EXOGENOUS_COLUMNS for name in ["x", *f] if _exogenous_name(c, name) in wanted]
-    return feats.groupBy("series_id", "date").agg(*pivots)
-
-
-def price_features(inputs: DataFrame, bounds: DataFrame, with_target: bool = True, horizon: int = 24) -> DataFrame:
-    """All price features: the price's own over one window per series, joined to the exogenous ones."""
-    w = series_window(["series_id"], "date")
-    own = inputs.select("series_id", "date", "ptf", "priceusd", "priceeur").join(bounds, "series_id", "left")
-    own = own.repartition("series_id").withColumn("ptf_clipped", clip(F.col("ptf"), F.col("q_low"), F.col("q_high")))
-    own = with_rolling(own, w, ["ptf", "ptf_clipped"])
-    f: dict[str, Column] = {}
-    f.update(calendar_columns())
-    f["ptf_usd_ratio"] = F.when(F.col("priceusd") != 0, F.try_divide(F.col("ptf"), F.col("priceusd")))
-    f["ptf_eur_ratio"] = F.when(F.col("priceeur") != 0, F.try_divide(F.col("ptf"), F.col("priceeur")))
-    f.update(lag_columns("ptf", w, PRICE_LAGS))
-    f.update(rolling_columns("ptf", ROLLING_WINDOWS))
-    f.update(diff_columns("ptf", w, (1, 24, 168)))
-    f.update({f"lag_{k}_clipped": F.lag("ptf_clipped", k).over(w) for k in (24, 168)})
-    for n in ROLLING_WINDOWS:
-        f[f"rolling_mean_{n}_clipped"] = rolling("ptf_clipped", "mean", n)
-        f[f"rolling_std_{n}_clipped"] = rolling("ptf_clipped", "std", n)
-    f.update(spike_columns("ptf", w, F.col("q_low"), F.col("q_high")))
-    f.update(regime_columns("ptf", w))
-    cols = ["series_id", "date", "ptf", *[c.alias(n) for n, c in f.items()]]
-    if with_target:
-        cols.append(F.lead("ptf", horizon).over(w).alias("target"))
-    own_features = own.select(*cols)
-    names = price_feature_columns()
-    tail = ["target"] if with_target else []
-    return own_features.join(exogenous_features(inputs), ["series_id", "date"], "left").select(
-        "series_id", "date", "ptf", *names, *tail)
-
-
-def with_look_back(inputs: DataFrame, bounds: DataFrame, with_target: bool) -> DataFrame:
-    """Stored price features of the rows with a full look-back of 336 prices.
-
-    Other features can be missing on a row: the trees send missing values one way.  The rows are filtered once
-    stored: pushed below the wide window plan, the filter would repeat its expressions.
+    `rows` holds `price_inputs` and the clip bounds `q_low` and `q_high`.  Only rows with a full look-back of 336
+    prices are returned.  Missing readings, and columns that a series never reports (e.g. no solar), stay missing in the
+    features that need them: the trees send missing values one way.
     """
-    return materialize(price_features(inputs, bounds, with_target)).filter(F.col(f"lag_{max(PRICE_LAGS)}").isNotNull())
+    rows = rows.sort_values("date", ignore_index=True)
+    x, low, high = (rows[c].to_numpy(float) for c in ("ptf", "q_low", "q_high"))
+    stats, previous = ar.rolling(x), ar.lag(x, 1)
+    found = {"ptf": x} | ar.calendar(rows["date"])
+    found |= {f"ptf_{c}_ratio": ar.ratio(x, rows[f"price{c}"].to_numpy(float)) for c in ("usd", "eur")}
+    found |= {f"lag_{k}": ar.lag(x, k) for k in PRICE_LAGS} | {f"rolling_{name}": v for name, v in stats.items()}
+    found |= ar.diffs(x, (1, 24, 168))
+    clipped = np.where(x < low, low, np.where(x > high, high, x))
+    found |= {f"lag_{k}_clipped": ar.lag(clipped, k) for k in (24, 168)}
+    found |= {f"rolling_{name}_clipped": v for name, v in ar.rolling(clipped).items()}
+    found |= {"spike_high": ar.flag(previous > high), "spike_low": ar.flag(previous < low)}
+    found |= {f"spike_{name}": v for name, v in ar.jumps(x, stats, ROLLING_WINDOWS, 3.0).items()}
+    found |= {f"ptf_{name}": v for name, v in (ar.ratios(x, ROLLING_WINDOWS) | ar.above_means(x, stats, ROLLING_WINDOWS)).items()}
+    found["ptf_zscore_24"] = ar.ratio(previous - stats["mean_24"], stats["std_24"] + EPS)
+    for column in EXOGENOUS_COLUMNS:
+        v = rows[column].to_numpy(float)
+        of = ar.rolling(v)
+        found |= {column: v} | {f"{column}_lag_{k}": ar.lag(v, k) for k in (1, 24, 168)} | {f"{column}_rolling_{name}": s for name, s in of.items()}
+        if column == "smf_smf":
+            more = ar.diffs(v, (1, 24, 168)) | ar.ratios(v, ROLLING_WINDOWS) | ar.above_means(v, of, ROLLING_WINDOWS)
+            found |= {f"smf_{name}": s for name, s in more.items()}
+        if column in JUMP_COLUMNS:
+            found |= {f"{column}_{name}": s for name, s in ar.jumps(v, of, ROLLING_WINDOWS, 2.5).items()}
+    found["target"] = ar.lag(x, -FORECAST_HORIZON)
+    names = ["ptf", *price_feature_columns(), "target"]
+    out = pd.concat([rows[["series_id", "date"]], pd.DataFrame({name: found[name] for name in names})], axis=1)
+    return out[~np.isnan(found[f"lag_{max(PRICE_LAGS)}"])]
+
+
+def with_bounds(inputs: DataFrame, bounds: DataFrame) -> DataFrame:
+    return inputs.join(bounds.select("series_id", "q_low", "q_high"), "series_id", "left")
+
+
+def with_look_back(inputs: DataFrame, bounds: DataFrame, with_target: bool, latest: bool = False) -> DataFrame:
+    """Price features of the rows with a full look-back, or only of each series' last one."""
+    columns = ["ptf", *price_feature_columns(), *(["target"] if with_target else [])]
+
+    def features(rows: pd.DataFrame) -> pd.DataFrame:
+        found = price_features(rows)[["series_id", "date", *columns]]
+        return found.tail(1) if latest else found.dropna(subset=["target"]) if with_target else found
+
+    rows = by_key(with_bounds(inputs, bounds), ["series_id"])
+    return rows.groupBy("series_id").applyInPandas(features, feature_schema(inputs, ["series_id"], columns))
 
 
 def fitted_bounds(prices: DataFrame) -> DataFrame:
@@ -251,20 +222,13 @@ def price_matrix(spark: SparkSession, data_dir: str, mode: str = "train", bounds
                  forecasts: DataFrame | None = None) -> DataFrame:
     """Price feature matrix in mode `train` (features and target), `inference_backfill` or `inference_latest`.
 
-    `bounds` are the clip bounds saved with a model, by default fitted anew; `forecasts` fill driver gaps.  The matrix is
-    computed on each call and stored, so callers that need it twice should keep it.
+    `bounds` are the clip bounds saved with a model, by default fitted anew; `forecasts` fill driver gaps.
     """
-    # The joined inputs are read three times: store them once instead of cleaning every feed for each.
-    inputs = materialize(price_inputs(spark, data_dir, forecasts=forecasts))
-    rows = with_look_back(inputs, fitted_bounds(inputs) if bounds is None else bounds, with_target=True)
-    if mode == "train":
-        return rows.filter(F.col("target").isNotNull())
-    if mode == "inference_backfill":
-        return rows.drop("target")
-    if mode == "inference_latest":
-        w = Window.partitionBy("series_id").orderBy(F.desc("date"))
-        return rows.drop("target").withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-    raise ValueError(f"unknown mode: {mode}")
+    if mode not in ("train", "inference_backfill", "inference_latest"):
+        raise ValueError(f"unknown mode: {mode}")
+    inputs = price_inputs(spark, data_dir, forecasts=forecasts)
+    bounds = fitted_bounds(clean_price(spark, data_dir)) if bounds is None else bounds
+    return with_look_back(inputs, bounds, with_target=mode == "train", latest=mode == "inference_latest")
 
 
 def price_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import history as hist
@@ -52,9 +52,7 @@ def latest_feature_rows(spark: SparkSession, data_dir: str, prices: DataFrame, b
     newest = prices.groupBy("series_id").agg(F.max("date").alias("_newest"))
     recent = prices.join(newest, "series_id").filter(
         F.col("date") >= F.timestamp_add("HOUR", F.lit(-LOOK_BACK_HOURS), F.col("_newest"))).drop("_newest")
-    feats = with_look_back(price_inputs(spark, data_dir, recent), bounds, with_target=False)
-    w = Window.partitionBy("series_id").orderBy(F.desc("date"))
-    return feats.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    return with_look_back(price_inputs(spark, data_dir, recent), bounds, with_target=False, latest=True)
 
 
 def _upsert_evaluations(spark: SparkSession, rows: DataFrame, path: str) -> None:

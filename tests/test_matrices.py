@@ -1,5 +1,8 @@
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from hourcast.operators import arrays as ar
 from hourcast.plans import matrices as mx
 from hourcast.plans.feeds import clean_price_feed
 from tests.conftest import duck
@@ -47,3 +50,21 @@ def test_gaps_in_other_feeds_keep_their_rows_and_stay_missing(spark):
     assert found["smf_smf"].isna().tolist() == [at <= i < at + 30 for i in range(len(found))]
     assert found["smf_smf_lag_24"].isna().tolist() == [at + 24 <= i < at + 54 for i in range(len(found))]
     assert found[["gen_sun", "gen_sun_lag_1"]].isna().all().all()
+
+
+def test_only_readings_are_shuffled_for_the_price_matrix(spark, small_dir):
+    plan = mx.price_feature_matrix(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # The features come after the last shuffle.
+    assert plan.index("FlatMapGroupsInPandas") < plan.index("RepartitionByExpression")
+
+
+def test_array_features_match_pandas():
+    x = np.random.default_rng(1).normal(size=500)
+    x[300] = np.nan
+    before, got = pd.Series(x).shift(1), ar.rolling(x)
+    for n in (24, 168):
+        for stat in ("mean", "std", "min", "max"):
+            assert np.allclose(got[f"{stat}_{n}"], getattr(before.rolling(n), stat)(), equal_nan=True)
+    flat = ar.rolling(np.full(200, 0.1))
+    assert flat["std_168"][-1] == 0 and flat["mean_168"][-1] == 0.1
+    assert np.allclose(ar.lag(x, -24)[:-24], x[24:], equal_nan=True) and np.isnan(ar.lag(x[:5], 7)).all()
