@@ -43,14 +43,14 @@ def calendar(date: pd.Series) -> dict[str, np.ndarray]:
 def rolling(x: np.ndarray) -> dict[str, np.ndarray]:
     """mean, std, min and max of the 24 and 168 rows before each row, named like `std_24`.
 
-    A week's statistics are merged from seven days'.  All are taken relative to a first value, so that equal values
-    have exactly that mean and a deviation of 0.
+    A week's statistics are merged from seven days'.  Deviations are taken relative to a first value, so that equal
+    values have a deviation of exactly 0.
     """
     first = lag(x, 24)
-    past = [lag(x, k) for k in range(1, 25)]
-    mean = first + sum(p - first for p in past) / 24
-    spread = sum(((p - first) - (mean - first)) ** 2 for p in past)
-    day = {"mean": mean, "std": np.sqrt(spread / 23), "min": np.minimum.reduce(past), "max": np.maximum.reduce(past)}
+    past = [lag(x, k) for k in range(24, 0, -1)]
+    above = sum(p - first for p in past) / 24
+    spread = sum(((p - first) - above) ** 2 for p in past)
+    day = {"mean": sum(past) / 24, "std": np.sqrt(spread / 23), "min": np.minimum.reduce(past), "max": np.maximum.reduce(past)}
     days = {s: [lag(v, 24 * i) for i in range(7)] for s, v in day.items()}
     mean = days["mean"][0] + sum(m - days["mean"][0] for m in days["mean"]) / 7
     squares = sum(23 * s * s + 24 * (m - mean) ** 2 for s, m in zip(days["std"], days["mean"]))

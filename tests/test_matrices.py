@@ -66,5 +66,5 @@ def test_array_features_match_pandas():
         for stat in ("mean", "std", "min", "max"):
             assert np.allclose(got[f"{stat}_{n}"], getattr(before.rolling(n), stat)(), equal_nan=True)
     flat = ar.rolling(np.full(200, 0.1))
-    assert flat["std_168"][-1] == 0 and flat["mean_168"][-1] == 0.1
+    assert flat["std_24"][-1] == flat["std_168"][-1] == 0 and np.isclose(flat["mean_168"][-1], 0.1)
     assert np.allclose(ar.lag(x, -24)[:-24], x[24:], equal_nan=True) and np.isnan(ar.lag(x[:5], 7)).all()
