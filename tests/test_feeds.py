@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from hourcast.operators.clean import time_from_clock_text
 from hourcast.plans import feeds
 from tests.conftest import duck
 from tests.frames import assert_matches
@@ -44,3 +45,12 @@ def test_a_time_of_day_counts_even_on_rows_without_a_value(spark, tmp_path):
     want = [(1, dt.datetime(2024, 5, 1), 1.0), (2, dt.datetime(2024, 5, 1, 5), 2.0)]
     for job in (feeds.clean_load_feed, feeds.clean_generation_feed):
         assert sorted(tuple(r)[:3] for r in job(spark, str(tmp_path)).collect()) == want
+
+
+def test_clock_texts_are_read_once(spark, sf_dir):
+    texts = {"9:30": 34200, " 23:59:58 ": 86398, "24:00": 0, "12:60": 0, "1:2": 0, "12:30:": 0, "noon": 0, "": 0, None: 0}
+    rows = spark.createDataFrame([(i, dt.datetime(2024, 5, 1), text) for i, text in enumerate(texts)], "key long, day timestamp_ntz, clock string")
+    built = time_from_clock_text(rows, ["key"], "day", "clock").orderBy("key").collect()
+    assert [(r.day - dt.datetime(2024, 5, 1)).total_seconds() for r in built] == list(texts.values())
+    # The date is filtered and grouped by, and neither may read the text again.
+    assert feeds.clean_load(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 1
