@@ -34,7 +34,7 @@ from hourcast.plans import signals as signal_jobs
 from hourcast.plans.matrices import price_feature_columns, price_inputs, with_look_back
 from hourcast.plans.models import price_models
 from hourcast.plans.monitoring import DEFAULT_CLOCK, EVALUATION_COLUMNS
-from hourcast.session import checkpoint_dir
+from hourcast.session import checkpoint_dir, materialize
 from hourcast.sources import store
 from hourcast.sources.registry import SavedModels
 from hourcast.sources.tables import read_table, stream_source, table_path
@@ -81,9 +81,10 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, offsets:
     feats = price_feature_columns()
     latest = latest_feature_rows(spark, data_dir, prices, saved.bounds).select("series_id", "date", *feats)
     clock = newest_arrival.replace(tzinfo=None) if isinstance(newest_arrival, dt.datetime) else newest_arrival
-    rows = hist.stamp_predictions(md.score_models(latest, saved.models, ["series_id"]), keys=["series_id"], time="date",
-                                  prediction="y_pred", prediction_type="latest", model_version=saved.version, run_id=run_id,
-                                  created_at=clock)
+    # Computed once: these forecasts and the evaluation below are each read several times.
+    rows = materialize(hist.stamp_predictions(
+        md.score_models(latest, saved.models, ["series_id"]), keys=["series_id"], time="date", prediction="y_pred",
+        prediction_type="latest", model_version=saved.version, run_id=run_id, created_at=clock))
     hist.upsert_store(spark, rows, f"{work}/predictions")
     history = hist.read_store(spark, f"{work}/predictions")
     store.replace_table(signal_jobs.signals(spark, data_dir, history=history), f"{work}/signals")
@@ -93,7 +94,7 @@ def refresh_batch(spark: SparkSession, data_dir: str, batch: DataFrame, offsets:
     affected = history.join(changed_hours, ["series_id", "forecast_time"], "left_semi").unionByName(
         hist.conform_history(rows))
     actuals = prices.select("series_id", F.col("date").alias("forecast_time"), F.col("ptf").alias("y_true"))
-    evaluated = evaluate(hist.stored_predictions(affected), actuals, ["series_id"], clock).select(*EVALUATION_COLUMNS)
+    evaluated = materialize(evaluate(hist.stored_predictions(affected), actuals, ["series_id"], clock).select(*EVALUATION_COLUMNS))
     _upsert_evaluations(spark, evaluated, f"{work}/evaluation")
     candidates.unpersist()
 

@@ -79,6 +79,19 @@ def test_forecast_stream_scores_every_series_and_writes_its_outputs(spark, small
         assert read_table_parts(spark, f"{work}/{part}").count() > 0
 
 
+def test_a_batch_is_scored_once(spark, small_dir, tmp_path, monkeypatch):
+    from hourcast.operators.boosting import TreeParams
+    from hourcast.plans import models as jobs
+    from hourcast.streaming import forecast
+
+    upsert, batches = forecast.hist.upsert_store, []
+    monkeypatch.setattr(forecast.hist, "upsert_store", lambda spark, rows, path: (batches.append(rows), upsert(spark, rows, path)))
+    saved = jobs.price_models(spark, small_dir, TreeParams(n_trees=2))
+    forecast.start_forecast_stream(spark, small_dir, small_dir, str(tmp_path), glob="price_feed.parquet", saved=saved).awaitTermination()
+    # The store reads a batch several times; by then its forecasts are rows, not models still to be applied.
+    assert batches and not any("InPandas" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in batches)
+
+
 def test_a_feed_stored_as_a_folder_is_streamed(spark, small_dir, tmp_path):
     for name in ("market_series", "zones"):
         shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
