@@ -1,8 +1,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from hourcast.operators.clean import time_from_clock_text
+from hourcast.operators.clean import keep_best, time_from_clock_text, with_local_time
 from hourcast.plans import feeds
 from tests.conftest import duck
 from tests.frames import assert_matches
@@ -54,3 +55,30 @@ def test_clock_texts_are_read_once(spark, sf_dir):
     assert [(r.day - dt.datetime(2024, 5, 1)).total_seconds() for r in built] == list(texts.values())
     # The date is filtered and grouped by, and neither may read the text again.
     assert feeds.clean_load(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(") == 1
+
+
+def test_only_clean_rows_of_a_feed_are_shuffled(spark):
+    # Made up for the test: two series, one of which writes no clock.
+    feed = spark.sql("""SELECT * FROM VALUES (1L, TIMESTAMP'2024-05-01 00:00:00', '05:00', 7.0), (2L, TIMESTAMP'2024-05-01 00:00:00', NULL, 8.0)
+                        AS t(series_id, date, time, x)""")
+    offsets = spark.sql("SELECT id AS series_id, 60 AS utc_offset_minutes FROM range(1, 3)")
+    stated = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the planner took each table for a large one
+    try:
+        local = with_local_time(feed, offsets)
+        built = time_from_clock_text(feed.withColumn("date", F.to_timestamp_ntz("date")), ["series_id"], "date", "time")
+        for df in (local, built):
+            assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+        assert {r.series_id: r.date for r in local.collect()} == dict.fromkeys((1, 2), dt.datetime(2024, 5, 1, 1))
+        assert {r.series_id: r.date.hour for r in built.collect()} == {1: 5, 2: 0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", stated)
+
+
+def test_the_best_row_is_found_without_repeating_its_ranked_values(spark):
+    rows = spark.createDataFrame([(1, 5.0, 1, "a"), (1, 5.0, 2, "b"), (1, None, 9, "c"), (2, None, 3, "d")], "k int, x double, n int, s string")
+    best = keep_best(rows, ["k"], ["x", F.col("n")], ["s", "x", "n"])
+    assert sorted(map(tuple, best.collect())) == [(1, "b", 5.0, 2), (2, "d", None, 3)]
+    plan = keep_best(rows, ["k"], ["x", "n"], ["s", "x", "n"])._jdf.queryExecution().optimizedPlan().toString()
+    struct = plan[plan.index("max(struct("):].split("))")[0]
+    assert struct.count("x#") == struct.count("n#") == 1
