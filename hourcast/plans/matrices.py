@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -218,6 +218,12 @@ def fitted_bounds(prices: DataFrame) -> DataFrame:
     return quantile_bounds(fitting_rows(prices.select("series_id", "date", F.col("ptf").alias("x"))), ["series_id"], "x")
 
 
+def look_back(prices: DataFrame) -> DataFrame:
+    """Each series' last prices, as many as the features of its last one reach back."""
+    newest = Window.partitionBy("series_id").orderBy(F.desc("date"))
+    return prices.withColumn("_age", F.row_number().over(newest)).filter(F.col("_age") <= max(PRICE_LAGS) + 1).drop("_age")
+
+
 def price_matrix(spark: SparkSession, data_dir: str, mode: str = "train", bounds: DataFrame | None = None,
                  forecasts: DataFrame | None = None) -> DataFrame:
     """Price feature matrix in mode `train` (features and target), `inference_backfill` or `inference_latest`.
@@ -226,7 +232,8 @@ def price_matrix(spark: SparkSession, data_dir: str, mode: str = "train", bounds
     """
     if mode not in ("train", "inference_backfill", "inference_latest"):
         raise ValueError(f"unknown mode: {mode}")
-    inputs = price_inputs(spark, data_dir, forecasts=forecasts)
+    prices = look_back(clean_price(spark, data_dir)) if mode == "inference_latest" else None
+    inputs = price_inputs(spark, data_dir, prices, forecasts)
     bounds = fitted_bounds(clean_price(spark, data_dir)) if bounds is None else bounds
     return with_look_back(inputs, bounds, with_target=mode == "train", latest=mode == "inference_latest")
 

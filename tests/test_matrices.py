@@ -68,3 +68,11 @@ def test_array_features_match_pandas():
     flat = ar.rolling(np.full(200, 0.1))
     assert flat["std_24"][-1] == flat["std_168"][-1] == 0 and np.isclose(flat["mean_168"][-1], 0.1)
     assert np.allclose(ar.lag(x, -24)[:-24], x[24:], equal_nan=True) and np.isnan(ar.lag(x[:5], 7)).all()
+
+
+def test_the_latest_row_needs_only_its_look_back(spark, small_dir):
+    kept = mx.look_back(clean_price_feed(spark, small_dir)).groupBy("series_id").count().collect()
+    assert kept and max(r["count"] for r in kept) == 337
+    latest = mx.price_matrix(spark, small_dir, "inference_latest").toPandas().sort_values("series_id", ignore_index=True)
+    every = mx.price_matrix(spark, small_dir, "inference_backfill").toPandas().sort_values(["series_id", "date"])
+    pd.testing.assert_frame_equal(latest, every.groupby("series_id").tail(1).reset_index(drop=True))
